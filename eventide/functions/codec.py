@@ -105,3 +105,50 @@ def encode_event(user_id: Column, event_type: Column, seconds: Column) -> Column
     """UTF-8 JSON bytes of one user event; NULL fields are written as ``null``."""
     payload = event_payload(user_id, event_type, seconds)
     return F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary")
+
+
+# Reference SQL (DuckDB) for decode_payload over the topic_messages table: every
+# record with user_id, event_type, payload_timestamp, event_time and is_corrupt.
+# Text after a complete object is dropped by taking the shortest prefix that
+# ends in '}' and parses.  DuckDB keeps the first of repeated keys where the
+# decoder keeps the last; payloads that repeat a key with different values are
+# therefore outside what this SQL states.
+DECODED_TOPIC_SQL = """
+SELECT *,
+  CASE WHEN is_corrupt THEN NULL ELSE
+    CASE WHEN _ut IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(_j, '$.user_id') AS BIGINT) END
+  END AS user_id,
+  CASE WHEN is_corrupt THEN NULL ELSE
+    CASE WHEN _et = 'VARCHAR' THEN json_extract_string(_j, '$.event_type') END
+  END AS event_type,
+  CASE WHEN is_corrupt THEN NULL ELSE _d END AS payload_timestamp,
+  CASE WHEN is_corrupt OR _d IS NULL OR isnan(_d) OR isinf(_d) OR abs(_d) >= 9.2e12 THEN NULL
+    ELSE timezone('UTC', make_timestamp(CAST(trunc(_d * 1000000) AS BIGINT))) END AS event_time
+FROM (
+  SELECT *,
+    CASE WHEN _tt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(_j, '$.timestamp') AS DOUBLE) END AS _d,
+    NOT coalesce(
+      json_type(_j) = 'OBJECT'
+      AND (_ut IS NULL OR _ut IN ('NULL', 'BIGINT')
+           OR (_ut = 'UBIGINT' AND TRY_CAST(json_extract_string(_j, '$.user_id') AS HUGEINT) <= 9223372036854775807))
+      AND (_et IS NULL OR _et IN ('NULL', 'VARCHAR'))
+      AND (_tt IS NULL OR _tt IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')),
+      false) AS is_corrupt
+  FROM (
+    SELECT *,
+      CASE WHEN _j IS NOT NULL AND json_type(_j) = 'OBJECT' THEN json_type(_j, '$.user_id') END AS _ut,
+      CASE WHEN _j IS NOT NULL AND json_type(_j) = 'OBJECT' THEN json_type(_j, '$.event_type') END AS _et,
+      CASE WHEN _j IS NOT NULL AND json_type(_j) = 'OBJECT' THEN json_type(_j, '$.timestamp') END AS _tt
+    FROM (
+      SELECT *,
+        CASE
+          WHEN _s IS NULL OR _s = '' THEN NULL
+          WHEN json_valid(_s) THEN _s
+          ELSE _s[1:list_filter(generate_series(1, length(_s)),
+                                lambda i: _s[i] = '}' AND json_valid(_s[1:i]))[1]]
+        END AS _j
+      FROM (SELECT *, try(decode(value)) AS _s FROM topic_messages)
+    )
+  )
+)
+"""

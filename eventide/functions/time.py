@@ -54,3 +54,13 @@ def whole_seconds(micros: str | Column) -> Column:
 def folder_date(day_folder: str | Column) -> Column:
     """The date that a ``YYYY-MM-DD`` folder name stands for."""
     return F.to_date(_col(day_folder), "yyyy-MM-dd")
+
+
+def utc_date_sql(ts: str) -> str:
+    """DuckDB SQL for :func:`utc_date`."""
+    return f"CAST(timezone('UTC', {ts}) AS DATE)"
+
+
+def micros_to_timestamp_sql(micros: str) -> str:
+    """DuckDB SQL: a UTC instant from microseconds since the epoch."""
+    return f"timezone('UTC', make_timestamp(CAST({micros} AS BIGINT)))"

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.money import money_sum
+from eventide.functions.money import money_sum_sql
 from eventide.functions.time import folder_date, utc_date
+from eventide.functions.time import utc_date_sql
 from eventide.operators.common import valid_events
 
 _PURCHASE = "purchase"
@@ -113,3 +116,49 @@ def user_day_activity(bronze: DataFrame, records: DataFrame) -> DataFrame:
         "total_amount",
         F.coalesce(F.col("stream_events"), F.lit(0)).cast("bigint").alias("stream_events"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over tables registered as views.
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(day_folder AS DATE) AS event_date,
+       count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS purchasers
+FROM bronze_events GROUP BY day_folder
+"""
+
+TOP_SPENDERS_DAILY_SQL = f"""
+SELECT event_date, CAST(rank AS INTEGER) AS rank, user_id, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY total_amount DESC, user_id ASC) AS rank
+  FROM (
+    SELECT CAST(day_folder AS DATE) AS event_date, user_id, {money_sum_sql("amount")} AS total_amount
+    FROM bronze_events WHERE user_id IS NOT NULL GROUP BY day_folder, user_id
+  ) WHERE total_amount IS NOT NULL AND NOT isnan(total_amount)
+) WHERE rank <= 10
+"""
+
+USER_FIRST_LAST_SEEN_SQL = """
+SELECT user_id, count(*) AS events, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+       count(DISTINCT day_folder) AS active_days
+FROM bronze_events WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+EVENT_TYPE_MIX_SQL = """
+SELECT CAST(day_folder AS DATE) AS event_date, event_type, count(*) AS rows,
+       count(DISTINCT user_id) AS users
+FROM bronze_events GROUP BY day_folder, event_type
+"""
+
+USER_DAY_ACTIVITY_SQL = f"""
+WITH spend AS (
+  SELECT CAST(day_folder AS DATE) AS event_date, user_id, {money_sum_sql("amount")} AS total_amount
+  FROM bronze_events WHERE user_id IS NOT NULL GROUP BY day_folder, user_id
+), seen AS (
+  SELECT {utc_date_sql("event_time")} AS event_date, user_id, count(*) AS stream_events
+  FROM ({DECODED_TOPIC_SQL})
+  WHERE NOT is_corrupt AND user_id IS NOT NULL AND event_time IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT coalesce(s.event_date, e.event_date) AS event_date, coalesce(s.user_id, e.user_id) AS user_id,
+       s.total_amount, coalesce(e.stream_events, 0) AS stream_events
+FROM spend s FULL OUTER JOIN seen e ON s.event_date = e.event_date AND s.user_id = e.user_id
+"""

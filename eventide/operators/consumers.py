@@ -77,3 +77,43 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
         .where(F.col("committed_offset") < F.col("previous_offset"))
         .withColumn("replayed", F.col("previous_offset") - F.col("committed_offset"))
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over tables registered as views.
+_LATEST_COMMITS_SQL = """
+SELECT group_id, topic, partition,
+       arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset,
+       max(commit_ts) AS commit_ts
+FROM consumer_commits GROUP BY 1, 2, 3
+"""
+
+CONSUMER_LAG_SQL = f"""
+SELECT c.group_id, c.topic, c.partition, c.committed_offset, c.commit_ts,
+       coalesce(e.end_offset, 0) AS end_offset, coalesce(e.end_offset, 0) - c.committed_offset AS lag
+FROM ({_LATEST_COMMITS_SQL}) c
+LEFT JOIN (SELECT topic, partition, max("offset") + 1 AS end_offset FROM topic_messages GROUP BY 1, 2) e
+  ON c.topic = e.topic AND c.partition = e.partition
+"""
+
+RESUME_BACKLOG_SQL = f"""
+WITH starts AS (
+  SELECT g.group_id, p.topic, p.partition, coalesce(c.committed_offset, p.first_offset) AS start_offset
+  FROM (SELECT DISTINCT group_id FROM consumer_commits) g
+  CROSS JOIN (SELECT topic, partition, min("offset") AS first_offset FROM topic_messages GROUP BY 1, 2) p
+  LEFT JOIN ({_LATEST_COMMITS_SQL}) c
+    ON c.group_id = g.group_id AND c.topic = p.topic AND c.partition = p.partition
+)
+SELECT s.group_id, r.topic, r.partition, r."offset", r.value
+FROM topic_messages r JOIN starts s ON r.topic = s.topic AND r.partition = s.partition
+WHERE r."offset" >= s.start_offset
+"""
+
+COMMIT_REWINDS_SQL = """
+SELECT group_id, topic, partition, commit_ts, committed_offset, previous_offset,
+       previous_offset - committed_offset AS replayed
+FROM (
+  SELECT *, lag(committed_offset) OVER (
+    PARTITION BY group_id, topic, partition ORDER BY commit_ts, committed_offset) AS previous_offset
+  FROM consumer_commits
+) WHERE committed_offset < previous_offset
+"""

@@ -20,3 +20,15 @@ def encode_events(bronze: DataFrame, ts: str = "event_ts") -> DataFrame:
     """``event_id`` and the UTF-8 JSON payload ``value`` of each row, NULLs written as null."""
     value = encode_event(F.col("user_id"), F.col("event_type"), epoch_seconds(ts))
     return bronze.select("event_id", value.alias("value"))
+
+
+# Reference SQL (DuckDB) for the envelope, over tables registered as views.
+EVENT_ENVELOPE_SQL = """
+SELECT event_id, user_id, event_type, epoch_us(event_ts) / 1e6 AS "timestamp" FROM bronze_events
+"""
+
+# What reading a topic published from bronze gives back: one message per row.
+PUBLISHED_EVENTS_SQL = """
+SELECT user_id, event_type, epoch_us(event_ts) / 1e6 AS "timestamp", CAST(NULL AS BLOB) AS key
+FROM bronze_events
+"""

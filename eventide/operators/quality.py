@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import folder_date, micros_between, utc_date, whole_seconds
+from eventide.functions.time import utc_date_sql
 from eventide.schemas import BRONZE
 
 _ROW_COLUMNS = BRONZE.fieldNames()
@@ -86,3 +87,41 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         whole_seconds(F.max(micros_between("event_ts", "ingested_at"))).alias("max_delay_seconds"),
     )
+
+
+# Reference SQL (DuckDB) for the checks above, over tables registered as views.
+BRONZE_QUALITY_DAILY_SQL = f"""
+SELECT CAST(day_folder AS DATE) AS event_date,
+  CAST(sum(n) AS BIGINT) AS rows,
+  CAST(coalesce(sum(n) FILTER (WHERE user_id IS NULL), 0) AS BIGINT) AS null_user_id,
+  CAST(coalesce(sum(n) FILTER (WHERE amount IS NULL), 0) AS BIGINT) AS null_amount,
+  CAST(coalesce(sum(n) FILTER (WHERE isnan(amount)), 0) AS BIGINT) AS nan_amount,
+  CAST(coalesce(sum(n) FILTER (WHERE NOT isnan(amount) AND amount < 0), 0) AS BIGINT) AS negative_amount,
+  CAST(coalesce(sum(n) FILTER (WHERE event_ts IS NULL), 0) AS BIGINT) AS null_event_ts,
+  CAST(coalesce(sum(n) FILTER (WHERE {utc_date_sql("event_ts")} < CAST(day_folder AS DATE)), 0) AS BIGINT) AS late_rows,
+  CAST(coalesce(sum(n) FILTER (WHERE {utc_date_sql("event_ts")} > CAST(day_folder AS DATE)), 0) AS BIGINT) AS early_rows,
+  CAST(sum(n - 1) AS BIGINT) AS repeated_rows
+FROM (
+  SELECT event_id, user_id, event_type, amount, event_ts, day_folder, ingested_at, props, count(*) AS n
+  FROM bronze_events GROUP BY ALL
+) GROUP BY day_folder
+"""
+
+BRONZE_DUPLICATES_SQL = """
+SELECT event_id, CAST(sum(n) AS BIGINT) AS copies, count(DISTINCT day_folder) AS folders,
+       CAST(min(day_folder) AS DATE) AS first_folder, CAST(max(day_folder) AS DATE) AS last_folder,
+       count(*) = 1 AS identical
+FROM (
+  SELECT event_id, user_id, event_type, amount, event_ts, day_folder, ingested_at, props, count(*) AS n
+  FROM bronze_events GROUP BY ALL
+) GROUP BY event_id HAVING sum(n) > 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(day_folder AS DATE) AS folder_date, {utc_date_sql("event_ts")} AS event_date,
+       count(*) AS rows, count(DISTINCT user_id) AS users,
+       CAST(floor(max(epoch_us(ingested_at) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM bronze_events
+WHERE event_ts IS NOT NULL AND {utc_date_sql("event_ts")} < CAST(day_folder AS DATE)
+GROUP BY 1, 2
+"""

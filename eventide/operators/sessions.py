@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND
 
 
@@ -78,3 +79,21 @@ def sessionize(
         F.timestamp_micros("_end").alias("session_end"),
         "events",
     )
+
+
+# Reference SQL (DuckDB): sessions of valid topic events with a 30-minute gap,
+# written the direct way, one window per user.
+USER_SESSIONS_SQL = f"""
+WITH ev AS (
+  SELECT user_id, epoch_us(event_time) AS t FROM ({DECODED_TOPIC_SQL})
+  WHERE NOT is_corrupt AND user_id IS NOT NULL AND event_time IS NOT NULL
+), flagged AS (
+  SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 1800000000 THEN 1 ELSE 0 END AS s
+  FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY t)
+), numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS k FROM flagged
+)
+SELECT user_id, timezone('UTC', make_timestamp(min(t))) AS session_start,
+       timezone('UTC', make_timestamp(max(t))) AS session_end, count(*) AS events
+FROM numbered GROUP BY user_id, k
+"""

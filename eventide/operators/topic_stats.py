@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import micros_between, utc_date, utc_hour
+from eventide.functions.time import micros_to_timestamp_sql, utc_date_sql
 from eventide.operators.common import decoded, valid_events
 
 
@@ -121,3 +123,72 @@ def corrupt_records(records: DataFrame) -> DataFrame:
     return decoded(records).where(F.col("is_corrupt")).select(
         "topic", "partition", "offset", "key", "value", "timestamp"
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over tables registered as views.
+PARTITION_OFFSETS_SQL = """
+SELECT topic, partition, count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       min(timestamp) AS first_sent, max(timestamp) AS last_sent,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM topic_messages GROUP BY topic, partition
+"""
+
+TOPIC_HOURLY_VOLUME_SQL = f"""
+SELECT topic, partition,
+       {micros_to_timestamp_sql("epoch_us(timestamp) - (epoch_us(timestamp) % 3600000000)")} AS hour,
+       count(*) AS messages, CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS payload_bytes,
+       count(key) AS keyed
+FROM topic_messages GROUP BY 1, 2, 3
+"""
+
+REDELIVERED_PAYLOADS_SQL = """
+SELECT topic, value, count(*) AS copies, count(DISTINCT partition) AS partitions,
+       min(timestamp) AS first_sent, max(timestamp) AS last_sent
+FROM topic_messages WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY topic, value HAVING count(*) > 1
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT partition, "offset", user_id, event_time, timestamp AS sent,
+       (epoch_us(timestamp) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM ({DECODED_TOPIC_SQL})
+WHERE NOT is_corrupt AND event_time IS NOT NULL
+  AND epoch_us(timestamp) - epoch_us(event_time) > 600000000
+"""
+
+CORRUPT_RATE_DAILY_SQL = f"""
+SELECT partition, {utc_date_sql("timestamp")} AS day, count(*) AS messages,
+       count(*) FILTER (WHERE is_corrupt) AS corrupt,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS null_values
+FROM ({DECODED_TOPIC_SQL}) GROUP BY 1, 2
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT {utc_date_sql("event_time")} AS event_date, event_type, count(*) AS events,
+       count(DISTINCT user_id) AS users
+FROM ({DECODED_TOPIC_SQL}) WHERE NOT is_corrupt GROUP BY 1, 2
+"""
+
+JSON_DECODE_SQL = f"""
+SELECT topic, partition, "offset", user_id, event_type, event_time, is_corrupt, value
+FROM ({DECODED_TOPIC_SQL})
+"""
+
+QUARANTINE_CORRUPT_SQL = f"""
+SELECT topic, partition, "offset", key, value, timestamp FROM ({DECODED_TOPIC_SQL}) WHERE is_corrupt
+"""
+
+CONSUME_EVENTS_SQL = f"""
+SELECT partition, "offset", user_id, event_type, event_time FROM ({DECODED_TOPIC_SQL}) WHERE NOT is_corrupt
+"""
+
+LAND_EVENTS_SQL = f"""
+SELECT partition, "offset", user_id, event_type, event_time, {utc_date_sql("event_time")} AS event_date
+FROM ({DECODED_TOPIC_SQL}) WHERE NOT is_corrupt
+"""
+
+SUBSCRIBE_TOPIC_SQL = """
+SELECT key, value, topic, partition, "offset", timestamp, timestampType
+FROM topic_messages WHERE topic = 'user-events'
+"""

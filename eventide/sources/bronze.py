@@ -83,3 +83,13 @@ def write_day(df: DataFrame, root: str, day: dt.date | str, mode: str = "errorif
     target = f"{root.rstrip('/')}/{_day_text(day)}"
     df.write.mode(mode).parquet(target)
     return target
+
+
+# Reference SQL (DuckDB) for reading and slicing bronze, over tables registered as views.
+READ_BRONZE_SQL = """
+SELECT *, CAST(day_folder AS DATE) AS event_date FROM bronze_events
+"""
+
+DAY_SLICE_SQL = """
+SELECT * FROM bronze_events WHERE day_folder = '2024-03-15'
+"""

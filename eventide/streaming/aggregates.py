@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import utc_date
+from eventide.functions.time import micros_to_timestamp_sql, utc_date_sql
 
 _BATCH = "batch_id"
 DRAIN = {"availableNow": True}
@@ -86,3 +88,21 @@ def user_day_counts_stream(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_date("event_time").alias("event_date"), "user_id").agg(
         F.count("*").alias("events"), F.count_if(purchase).alias("purchases")
     )
+
+
+# Reference SQL (DuckDB) for the final state of the exact aggregates above.
+_HOUR_START = "epoch_us(event_time) - (epoch_us(event_time) % 3600000000)"
+
+HOURLY_EVENT_COUNTS_SQL = f"""
+SELECT {micros_to_timestamp_sql(_HOUR_START)} AS window_start,
+       {micros_to_timestamp_sql(_HOUR_START + " + 3600000000")} AS window_end,
+       event_type, count(*) AS events
+FROM ({DECODED_TOPIC_SQL}) WHERE NOT is_corrupt AND event_time IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+STREAM_USER_DAY_COUNTS_SQL = f"""
+SELECT {utc_date_sql("event_time")} AS event_date, user_id, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM ({DECODED_TOPIC_SQL}) WHERE NOT is_corrupt GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.codec import DECODED_TOPIC_SQL
 KEYS = ["topic", "value"]
 
 
@@ -20,3 +21,13 @@ def first_deliveries_stream(events: DataFrame) -> DataFrame:
         F.struct("timestamp", "partition", "offset", "user_id", "event_type", "event_time")
     )
     return events.groupBy(*KEYS).agg(first.alias("first"), F.count("*").alias("copies"))
+
+
+# Reference SQL (DuckDB): the first delivery of each valid payload and its copy count.
+STREAM_DEDUP_SQL = f"""
+SELECT partition, "offset", user_id, event_type, event_time, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY timestamp, partition, "offset") AS rn,
+         count(*) OVER (PARTITION BY topic, value) AS copies
+  FROM ({DECODED_TOPIC_SQL}) WHERE NOT is_corrupt
+) WHERE rn = 1
+"""
