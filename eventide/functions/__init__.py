@@ -1,6 +1,12 @@
 """Column expressions shared by the operators: time, money and the JSON codec."""
 
-from eventide.functions.codec import decode_payload, encode_event, event_payload
+from eventide.functions.codec import (
+    decode_payload,
+    encode_event,
+    event_payload,
+    parse_payload,
+    payload_fields,
+)
 from eventide.functions.money import money_sum
 from eventide.functions.time import (
     epoch_seconds,
@@ -19,6 +25,8 @@ __all__ = [
     "folder_date",
     "micros_between",
     "money_sum",
+    "parse_payload",
+    "payload_fields",
     "utc_date",
     "utc_hour",
     "whole_seconds",

@@ -42,8 +42,14 @@ def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def decode_payload(value: str | Column) -> Column:
-    """Decode a binary JSON payload into a struct of typed event fields.
+def parse_payload(value: str | Column) -> Column:
+    """The raw parse of a binary JSON payload, before type checks (see :func:`payload_fields`)."""
+    raw = F.col(value) if isinstance(value, str) else value
+    return F.from_json(raw.cast("string"), _PAYLOAD_SCHEMA, _PARSE_OPTIONS)
+
+
+def payload_fields(parsed: Column, value: str | Column) -> Column:
+    """Typed event fields from a parse made by :func:`parse_payload` of ``value``.
 
     The struct holds ``user_id`` (bigint), ``event_type`` (string, byte-exact),
     ``timestamp`` (the epoch-seconds number as a double), ``event_time``
@@ -51,9 +57,6 @@ def decode_payload(value: str | Column) -> Column:
     and ``is_corrupt``.  The fields of a corrupt payload are NULL.
     """
     raw = F.col(value) if isinstance(value, str) else value
-    text = raw.cast("string")
-    parsed = F.from_json(text, _PAYLOAD_SCHEMA, _PARSE_OPTIONS)
-
     et = parsed["event_type"]
     ts = parsed["timestamp"]
     et_type = _json_type(et)
@@ -67,7 +70,7 @@ def decode_payload(value: str | Column) -> Column:
     corrupt = (
         raw.isNull()
         | (F.octet_length(raw) == 0)
-        | ~F.is_valid_utf8(text)
+        | ~F.is_valid_utf8(raw.cast("string"))
         | parsed.isNull()
         | parsed["_corrupt_record"].isNotNull()
         | ~et_ok
@@ -91,6 +94,16 @@ def decode_payload(value: str | Column) -> Column:
     )
 
 
+def decode_payload(value: str | Column) -> Column:
+    """Decode a binary JSON payload into a struct of typed event fields, in one expression.
+
+    Convenient inside a ``select``; jobs over whole tables use
+    :func:`eventide.operators.decoded`, which materialises the parse once per
+    row before the fields are derived from it.
+    """
+    return payload_fields(parse_payload(value), value)
+
+
 def event_payload(user_id: Column, event_type: Column, seconds: Column) -> Column:
     """The user-event struct in wire field order."""
     names = USER_EVENT_FIELDS

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.codec import decode_payload
+from eventide.functions.codec import parse_payload, payload_fields
 
 
 def decoded(records: DataFrame) -> DataFrame:
-    """Topic records with their payload decoded into typed event columns."""
+    """Topic records with their payload decoded into typed event columns.
+
+    The payload is parsed in its own projection; the type checks and fields
+    then read that one parse, so each payload is parsed once per row.
+    """
     fields = ["user_id", "event_type", "timestamp", "event_time", "is_corrupt"]
     kept = [c for c in records.columns if c not in fields or c == "timestamp"]
-    out = records.withColumn("_decoded", decode_payload("value"))
+    parsed = records.withColumn("_parsed", parse_payload("value"))
+    out = parsed.withColumn("_decoded", payload_fields(F.col("_parsed"), F.col("value")))
     return out.select(
         *kept,
         *[F.col(f"_decoded.{f}").alias("payload_timestamp" if f == "timestamp" else f) for f in fields],
