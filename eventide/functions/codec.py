@@ -21,19 +21,19 @@ from pyspark.sql import functions as F
 
 from eventide.schemas import USER_EVENT_FIELDS
 
-# user_id must parse as a JSON integer; the other two are parsed as variants so
-# that their JSON type can be checked instead of being coerced to text.
-_PAYLOAD_SCHEMA = (
-    "user_id BIGINT, event_type VARIANT, timestamp VARIANT, _corrupt_record STRING"
-)
+# user_id must parse as a JSON integer and timestamp as a JSON number; event_type
+# is parsed as a variant so that its JSON type can be checked instead of a number
+# or object being coerced to text.
+_PAYLOAD_SCHEMA = "user_id BIGINT, event_type VARIANT, timestamp DOUBLE, _corrupt_record STRING"
+# A double field also accepts the strings "NaN", "Infinity" and the like; rows
+# whose timestamp comes out NaN or infinite are re-checked with this schema.
+_TIMESTAMP_TYPE_SCHEMA = "timestamp VARIANT"
 _PARSE_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "mode": "PERMISSIVE",
 }
-# Variant types that a JSON number can decode to.
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 # Largest epoch second that still fits in microseconds as a bigint.
 _MAX_EPOCH_SECONDS = 9.2e12
 
@@ -57,20 +57,20 @@ def payload_fields(parsed: Column, value: str | Column) -> Column:
     and ``is_corrupt``.  The fields of a corrupt payload are NULL.
     """
     raw = F.col(value) if isinstance(value, str) else value
+    text = raw.cast("string")
     et = parsed["event_type"]
-    ts = parsed["timestamp"]
-    et_type = _json_type(et)
-    ts_type = _json_type(ts)
-    et_ok = et.isNull() | et_type.isin("STRING", "VOID")
-    ts_ok = (
-        ts.isNull()
-        | ts_type.isin("VOID", *_NUMBER_TYPES)
-        | ts_type.startswith("DECIMAL")
-    )
+    seconds = parsed["timestamp"]
+    et_ok = et.isNull() | _json_type(et).isin("STRING", "VOID")
+    special = F.isnan(seconds) | (F.abs(seconds) == F.lit(float("inf")))
+    # Only for the rare NaN/infinite values: was the token a number or a string?
+    ts_ok = F.when(
+        special,
+        _json_type(F.from_json(text, _TIMESTAMP_TYPE_SCHEMA, _PARSE_OPTIONS)["timestamp"]) == F.lit("DOUBLE"),
+    ).otherwise(F.lit(True))
     corrupt = (
         raw.isNull()
         | (F.octet_length(raw) == 0)
-        | ~F.is_valid_utf8(raw.cast("string"))
+        | ~F.is_valid_utf8(text)
         | parsed.isNull()
         | parsed["_corrupt_record"].isNotNull()
         | ~et_ok
@@ -78,8 +78,7 @@ def payload_fields(parsed: Column, value: str | Column) -> Column:
     )
     corrupt = F.coalesce(corrupt, F.lit(True))
 
-    seconds = F.try_variant_get(ts, "$", "double")
-    finite = (~F.isnan(seconds)) & (F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS))
+    finite = ~special & (F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS))
     event_time = F.when(finite, F.timestamp_seconds(seconds))
 
     def keep(c: Column) -> Column:

@@ -2,11 +2,15 @@
 
 A plain ``Window.partitionBy(user)`` would sort all of a user's events in one
 task, and one very active user can hold a large share of all events.  Instead
-events are partitioned by (user, time bucket).  The only cross-bucket facts a
-bucket needs are the time of the user's previous event and the start of the
-session that is still open when the bucket begins; both come from a small
-per-bucket summary (one row per active user-bucket) scanned with a window per
-user.  Bucket width does not change the result, only how work is spread.
+events are partitioned by (user, time bucket) and sorted once inside each
+bucket.  What crosses a bucket border is taken from a small per-bucket summary
+(one row per active user-bucket: first and last event time, last session
+start found inside the bucket), scanned with a window per user.  Bucket width
+does not change the result, only how the work is spread.
+
+The events are folded into per-bucket segments that are checkpointed, so the
+event pass runs once and a lost executor does not send the job back to the
+topic.
 """
 
 from __future__ import annotations
@@ -18,66 +22,93 @@ from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND
 
 
-def sessionize(
+def session_segments(
     events: DataFrame,
     user: str = "user_id",
     ts: str = "event_time",
     gap_seconds: int = 1800,
     bucket_micros: int = MICROS_PER_HOUR,
 ) -> DataFrame:
-    """One row per session: ``user_id``, ``session_start``, ``session_end``, ``events``.
+    """The event pass of :func:`sessionize`: events folded into per-bucket segments.
 
-    A new session starts when an event comes more than ``gap_seconds`` after the
-    user's previous event; an event exactly ``gap_seconds`` later stays in the
-    session.  Events with equal times always share a session.
+    One row per (``_u`` user, ``_b`` bucket start, ``_inner_start``): the head of
+    the bucket (``_inner_start`` NULL) or a session opened inside it, with its
+    first and last event time (microseconds) and event count.
     """
-    gap = gap_seconds * MICROS_PER_SECOND
+    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
     t = F.unix_micros(F.col(ts))
     rows = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
         F.col(user).alias("_u"), t.alias("_t")
     )
-    rows = rows.withColumn("_b", (rows["_t"] - F.pmod(rows["_t"], F.lit(bucket_micros))))
+    rows = rows.withColumn("_b", rows["_t"] - F.pmod(rows["_t"], F.lit(bucket_micros)))
+
+    # Inside each bucket: the previous event, whether this event opens a session
+    # (not decidable yet for the bucket's first event), and the latest such
+    # opening so far.  The range frame includes events with an equal time.
     in_bucket = Window.partitionBy("_u", "_b").orderBy("_t")
-    per_user = Window.partitionBy("_u").orderBy("_b")
+    prev = F.lag("_t").over(in_bucket)
+    opens = prev.isNotNull() & (F.col("_t") - prev > gap)
+    marked = rows.withColumn("_open_t", F.when(opens, F.col("_t"))).withColumn(
+        "_inner_start",
+        F.max("_open_t").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
 
-    # Previous event of the user: inside the bucket, else the last event of the
-    # user's previous non-empty bucket.
-    buckets = rows.groupBy("_u", "_b").agg(F.max("_t").alias("_last"))
-    carry_prev = buckets.select("_u", "_b", F.lag("_last").over(per_user).alias("_carry_prev"))
-    flagged = (
-        rows.withColumn("_prev", F.lag("_t").over(in_bucket))
-        .join(carry_prev, ["_u", "_b"])
-        .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry_prev")))
-        .withColumn("_starts", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > F.lit(gap)))
+    # Fold each bucket into segments: the head (events before the first opening
+    # inside the bucket, whose session is decided across buckets) and one
+    # segment per session opened inside it.
+    return marked.groupBy("_u", "_b", "_inner_start").agg(
+        F.min("_t").alias("_seg_first"), F.max("_t").alias("_seg_last"), F.count("*").alias("_n")
     )
 
-    # Session start of each event: the latest session start at or before it,
-    # taken from the bucket itself or carried over from earlier buckets.  The
-    # range frame includes events with an equal time, whatever their sort order.
-    opened = flagged.groupBy("_u", "_b").agg(
-        F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_last_start")
+
+def sessionize(
+    events: DataFrame,
+    user: str = "user_id",
+    ts: str = "event_time",
+    gap_seconds: int = 1800,
+    bucket_micros: int = MICROS_PER_HOUR,
+) -> DataFrame:
+    """One row per session: ``user_id``, ``session_start``, ``session_end``, ``events``.
+
+    A new session starts when an event comes more than ``gap_seconds`` after the
+    user's previous event; an event exactly ``gap_seconds`` later stays in the
+    session.  Events with equal times always share a session.  Segments are far
+    fewer than events and are materialised once, so events are read and sorted
+    only once.
+    """
+    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
+    segments = session_segments(events, user, ts, gap_seconds, bucket_micros).checkpoint(eager=True)
+
+    # Per bucket, then carried along each user's buckets in time order.
+    per_user = Window.partitionBy("_u").orderBy("_b")
+    summary = segments.groupBy("_u", "_b").agg(
+        F.min("_seg_first").alias("_first"),
+        F.max("_seg_last").alias("_last"),
+        F.max("_inner_start").alias("_last_open"),
+    )
+    before = F.lag("_last").over(per_user)
+    first_opens = before.isNull() | (F.col("_first") - before > gap)
+    summary = summary.withColumn("_first_start", F.when(first_opens, F.col("_first"))).withColumn(
+        "_bucket_start", F.coalesce(F.col("_last_open"), F.col("_first_start"))
     )
-    carry_start = opened.select(
+    carried = summary.select(
         "_u",
         "_b",
-        F.max("_last_start")
-        .over(per_user.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry_start"),
+        "_first_start",
+        F.max("_bucket_start").over(per_user.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    running = F.max(F.when(F.col("_starts"), F.col("_t"))).over(
-        in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    with_start = (
-        flagged.join(carry_start, ["_u", "_b"])
-        .withColumn("_start", F.coalesce(running, F.col("_carry_start")))
-    )
-    return with_start.groupBy(F.col("_u").alias("user_id"), "_start").agg(
-        F.max("_t").alias("_end"), F.count("*").alias("events")
-    ).select(
-        "user_id",
-        F.timestamp_micros("_start").alias("session_start"),
-        F.timestamp_micros("_end").alias("session_end"),
-        "events",
+
+    start = F.coalesce(F.col("_inner_start"), F.col("_first_start"), F.col("_carry"))
+    return (
+        segments.join(carried, ["_u", "_b"])
+        .groupBy(F.col("_u").alias("user_id"), start.alias("_start"))
+        .agg(F.max("_seg_last").alias("_end"), F.sum("_n").alias("events"))
+        .select(
+            "user_id",
+            F.timestamp_micros("_start").alias("session_start"),
+            F.timestamp_micros("_end").alias("session_end"),
+            "events",
+        )
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import utc_date
-from eventide.operators.common import decoded
+from eventide.operators.common import cluster_for_write, decoded
 from eventide.schemas import LANDED_EVENT, TOPIC_RECORD
 
 _BATCH = "batch_id"
@@ -72,6 +72,8 @@ def land(
     records go unchanged to ``quarantine_path``.  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: drain what is available, then stop).
     With ``strict=True`` the first corrupt payload fails the query instead.
+    Rows are range-partitioned by (event_date, partition, offset) before the
+    write, so a batch spanning many dates does not write a file per task and date.
     """
     events = decode_stream(records)
     if strict:
@@ -83,6 +85,7 @@ def land(
             good = batch.where(~F.col("is_corrupt")).select(
                 *LANDED_EVENT.fieldNames(), F.lit(batch_id).alias(_BATCH)
             )
+            good = cluster_for_write(good, "event_date", ["partition", "offset"])
             _overwrite_batch(good, landed_path, ["event_date", _BATCH])
             bad = batch.where(F.col("is_corrupt")).select(
                 *_QUARANTINE_COLUMNS, F.lit(batch_id).alias(_BATCH)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from eventide import entrypoints as ep
+from eventide.operators import decoded
+from eventide.operators.sessions import session_segments
 
 
 def _plan(df) -> str:
@@ -36,11 +38,15 @@ def test_no_python_code_in_any_batch_job(spark, tables):
             assert node not in plan, (job.__name__, node)
 
 
-def test_payload_is_parsed_once_per_row(spark, tables):
-    plan = _plan(ep.json_decode(spark, tables))
-    assert plan.count("from_json(") == 1
+def test_payload_is_parsed_once_per_row_even_under_filters(spark, tables):
+    for job in (ep.json_decode, ep.daily_event_counts, ep.late_messages):
+        plan = _plan(job(spark, tables))
+        # the full payload parse; the timestamp-only parse runs on NaN/infinite values alone
+        assert plan.count("from_json(StructField(user_id") == 1, job.__name__
 
 
-def test_sessions_do_not_sort_a_whole_user_in_one_partition(spark, tables):
-    plan = _plan(ep.user_sessions(spark, tables))
-    assert "hashpartitioning(_u#" in plan and "_b#" in plan
+def test_session_event_pass_is_partitioned_by_user_and_bucket(spark, tables):
+    events = decoded(ep.topic_records(spark, tables)).where("NOT is_corrupt")
+    plan = _plan(session_segments(events))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("_u#" in line and "_b#" in line for line in exchanges)
