@@ -31,10 +31,21 @@ def daily_active_users(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_users(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per folder; one small sketch per day."""
+def distinct_estimate(col: str, lg_k: int = 14):
+    """Aggregate: estimated distinct non-NULL values, from a DataSketches HLL sketch.
+
+    The sketch counts small cardinalities almost exactly (it keeps hashed values
+    until it fills) and has about 0.8% relative error at ``lg_k=14`` beyond that;
+    a dense sketch takes about 8 KiB.  It is a partial aggregate, so the
+    shuffle carries one sketch per group and task.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_daily_users(bronze: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per folder; one small sketch per day."""
     return bronze.groupBy(folder_date("day_folder").alias("event_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users")
+        distinct_estimate("user_id", lg_k).alias("users")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import utc_date
+from eventide.operators.activity import distinct_estimate
 from eventide.functions.time import micros_to_timestamp_sql, utc_date_sql
 
 _BATCH = "batch_id"
@@ -72,12 +73,12 @@ def hourly_event_counts_stream(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_hourly_users_stream(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct users per tumbling UTC hour of event time."""
+def approx_hourly_users_stream(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per tumbling UTC hour of event time (one HLL sketch per hour in state)."""
     timed = events.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
     return (
         timed.groupBy(_hourly(timed).alias("w"))
-        .agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+        .agg(distinct_estimate("user_id", lg_k).alias("users"))
         .select(F.col("w.start").alias("window_start"), "users")
     )
 

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from eventide import entrypoints as ep
 from eventide.functions import folder_date, utc_hour
 
+SCALES = ["sf0.01", "sf0.1", "odd"]
+
+
+@pytest.fixture(params=SCALES)
+def scale_tables(request, data_root):
+    return f"{data_root}/{request.param}"
+
 
 def _within(estimate: int, exact: int) -> bool:
     if exact <= 100:
@@ -16,14 +25,16 @@ def _within(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= 0.05 * exact
 
 
-def test_approx_daily_users(spark, tables):
+def test_approx_daily_users(spark, scale_tables):
+    tables = scale_tables
     est = {r["event_date"]: r["users"] for r in ep.approx_daily_users(spark, tables).collect()}
     exact = {r["event_date"]: r["users"] for r in ep.daily_active_users(spark, tables).collect()}
     assert est.keys() == exact.keys()
     assert all(_within(est[d], exact[d]) for d in exact)
 
 
-def test_approx_hourly_users(spark, tables):
+def test_approx_hourly_users(spark, scale_tables):
+    tables = scale_tables
     est = {r["window_start"]: r["users"] for r in ep.approx_hourly_users(spark, tables).collect()}
     events = ep.json_decode(spark, tables).where(
         ~F.col("is_corrupt") & F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
@@ -36,7 +47,8 @@ def test_approx_hourly_users(spark, tables):
     assert all(_within(est[h], exact[h]) for h in exact)
 
 
-def test_amount_quantiles_ranks(spark, tables):
+def test_amount_quantiles_ranks(spark, scale_tables):
+    tables = scale_tables
     got = {r["event_date"]: r for r in ep.amount_quantiles(spark, tables).collect()}
     bronze = ep.bronze(spark, tables)
     rows = bronze.where(
