@@ -256,22 +256,15 @@ def commit_rewinds(spark: SparkSession, tables: str) -> DataFrame:
 # --- streaming consumers --------------------------------------------------
 
 
-def consume_into(spark: SparkSession, spec: TopicSpec, root: str, strict: bool = False) -> DataFrame:
-    """Drain the topic into ``root/landed`` (valid) and ``root/quarantine`` (corrupt); return landed."""
-    query = streaming.land(
-        subscribe(spark, spec),
-        f"{root}/landed",
-        f"{root}/quarantine",
-        f"{root}/checkpoint",
-        strict=strict,
-    )
+def consume_into(spark: SparkSession, spec: TopicSpec, root: str, group: str = CONSUMER_GROUP, strict: bool = False) -> DataFrame:
+    """Drain the topic as consumer ``group`` under ``root`` and return the group's landed table."""
+    query = streaming.consume_group(subscribe(spark, spec), root, group, strict=strict)
     streaming.drain(query)
-    return streaming.read_landed(spark, f"{root}/landed")
+    return streaming.read_landed(spark, streaming.group_paths(root, group)["landed"])
 
 
 def land_events(spark: SparkSession, tables: str) -> DataFrame:
-    root = f"{run_folder(spark, 'consumer')}/{CONSUMER_GROUP}"
-    return consume_into(spark, topic_spec(tables), root)
+    return consume_into(spark, topic_spec(tables), run_folder(spark, "consumer"))
 
 
 def consume_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -282,8 +275,8 @@ def replay_topic(spark: SparkSession, tables: str) -> DataFrame:
     """A second group, with its own new checkpoint, rereads the topic another group has consumed."""
     run = run_folder(spark, "consumer")
     spec = topic_spec(tables)
-    consume_into(spark, spec, f"{run}/{CONSUMER_GROUP}")
-    return consume_into(spark, spec, f"{run}/{REPLAY_GROUP}")
+    consume_into(spark, spec, run, CONSUMER_GROUP)
+    return consume_into(spark, spec, run, REPLAY_GROUP)
 
 
 def strict_consume(spark: SparkSession, tables: str) -> DataFrame:
@@ -291,7 +284,7 @@ def strict_consume(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "strict")
     spec = TopicSpec.files(f"{run}/topic", TOPIC_NAME)
     plans.publish_events(bronze(spark, tables), spec)
-    return consume_into(spark, spec, f"{run}/{CONSUMER_GROUP}", strict=True)
+    return consume_into(spark, spec, run, CONSUMER_GROUP, strict=True)
 
 
 def print_events(spark: SparkSession, tables: str) -> DataFrame:

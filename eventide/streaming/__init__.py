@@ -9,8 +9,12 @@ from eventide.streaming.aggregates import (
 )
 from eventide.streaming.console import read_tap_log, tap
 from eventide.streaming.consumer import (
+    consume_group,
+    decode_events,
+    decode_json,
     decode_stream,
     drain,
+    group_paths,
     land,
     read_landed,
     read_quarantine,
@@ -20,9 +24,13 @@ from eventide.streaming.dedup import first_deliveries_stream
 
 __all__ = [
     "approx_hourly_users_stream",
+    "consume_group",
+    "decode_events",
+    "decode_json",
     "decode_stream",
     "drain",
     "first_deliveries_stream",
+    "group_paths",
     "hourly_event_counts_stream",
     "land",
     "read_final",

@@ -125,3 +125,66 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     fields = [TOPIC_RECORD[c] for c in _QUARANTINE_COLUMNS]
     schema = T.StructType(fields + [T.StructField(_BATCH, T.LongType())])
     return spark.read.schema(schema).parquet(quarantine_path).select(*_QUARANTINE_COLUMNS)
+
+
+def decode_events(records: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Decode topic records (batch or stream) into user events.
+
+    ``on_error="fail"`` stops the job at the first corrupt payload, as the
+    original consumer does; ``"keep"`` returns every record with its raw
+    ``value`` and an ``is_corrupt`` flag; ``"drop"`` keeps valid events only.
+    """
+    if on_error == "fail":
+        return strict_decode(records)
+    events = decode_stream(records)
+    if on_error == "keep":
+        return events
+    if on_error == "drop":
+        return events.where(~F.col("is_corrupt"))
+    raise ValueError(f"on_error must be 'fail', 'keep' or 'drop', not {on_error!r}")
+
+
+def decode_json(records: DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
+    """Decode any JSON payload: into ``schema`` when given, else into a ``variant``.
+
+    Without a schema every key is kept, as a schemaless consumer would see it;
+    ``is_corrupt`` flags payloads that are not valid UTF-8 JSON.
+    """
+    text = F.col("value").cast("string")
+    if schema is None:
+        parsed = F.try_parse_json(text)
+        bad = parsed.isNull() | ~F.is_valid_utf8(text)
+    else:
+        parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
+        bad = parsed.isNull() | ~F.is_valid_utf8(text)
+    return records.withColumn("payload", parsed).withColumn("is_corrupt", F.coalesce(bad, F.lit(True)))
+
+
+def group_paths(root: str, group: str) -> dict[str, str]:
+    """The folders a consumer group owns under ``root``: checkpoint, landed table, quarantine."""
+    base = f"{root.rstrip('/')}/{group}"
+    return {"checkpoint": f"{base}/checkpoint", "landed": f"{base}/landed", "quarantine": f"{base}/quarantine"}
+
+
+def consume_group(
+    records: DataFrame,
+    root: str,
+    group: str,
+    trigger: dict | None = None,
+    strict: bool = False,
+) -> StreamingQuery:
+    """Start the landing consumer for one group; its position is its own checkpoint.
+
+    A group that has never run starts at the earliest offset; a group that has
+    runs on from its checkpoint; two groups never share a position.
+    """
+    paths = group_paths(root, group)
+    return land(
+        records,
+        paths["landed"],
+        paths["quarantine"],
+        paths["checkpoint"],
+        trigger=trigger,
+        query_name=None,
+        strict=strict,
+    )

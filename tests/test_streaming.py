@@ -127,3 +127,40 @@ def test_console_tap_prints_each_batch(spark, small_tables, scratch, capfd):
     assert sum(r["rows"] for r in log) == ep.topic_records(spark, small_tables).count()
     assert all(r["printed"] <= 5 for r in log)
     assert "-- batch 0" in capfd.readouterr().out
+
+
+def test_decode_events_modes(spark, tables):
+    records = ep.topic_records(spark, tables)
+    kept = streaming.decode_events(records, on_error="keep")
+    dropped = streaming.decode_events(records, on_error="drop")
+    assert kept.count() == records.count()
+    assert dropped.count() == kept.where(~F.col("is_corrupt")).count()
+    with pytest.raises(Exception, match="undecodable payload"):
+        streaming.decode_events(records, on_error="fail").count()
+    with pytest.raises(ValueError):
+        streaming.decode_events(records, on_error="ignore")
+
+
+def test_schemaless_decode_keeps_unknown_keys(spark):
+    # Payloads made up for the test.
+    rows = [(b'{"user_id": 1, "context": {"note": "x"}}',), (b"[1, 2]",), (b"{'a': 1}",), (b"",)]
+    df = spark.createDataFrame(rows, "value binary")
+    out = streaming.decode_json(df).select(
+        F.expr("variant_get(payload, '$.context.note', 'string')").alias("note"), "is_corrupt"
+    ).collect()
+    assert out[0]["note"] == "x" and not out[0]["is_corrupt"]
+    assert not out[1]["is_corrupt"]
+    assert out[2]["is_corrupt"] and out[3]["is_corrupt"]
+
+
+def test_groups_keep_separate_positions(spark, small_tables, scratch):
+    spec = ep.topic_spec(small_tables)
+    first = streaming.consume_group(subscribe(spark, spec), scratch, "a")
+    streaming.drain(first)
+    again = streaming.consume_group(subscribe(spark, spec), scratch, "a")
+    streaming.drain(again)
+    other = streaming.consume_group(subscribe(spark, spec), scratch, "b")
+    streaming.drain(other)
+    a = streaming.read_landed(spark, streaming.group_paths(scratch, "a")["landed"]).count()
+    b = streaming.read_landed(spark, streaming.group_paths(scratch, "b")["landed"]).count()
+    assert a == b == decoded(ep.topic_records(spark, small_tables)).where(~F.col("is_corrupt")).count()
