@@ -148,6 +148,13 @@ def scheduled_rollup(spark: SparkSession, tables: str, as_of: dt.datetime = DEFA
     return plans.read_silver(spark, silver).where(F.col("event_date") == F.lit(day))
 
 
+def daily_rollup(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The original one-day job: roll up one folder into its silver day (never overwriting)."""
+    silver = run_folder(spark, "silver")
+    plans.daily_rollup(bronze(spark, tables), silver, day)
+    return plans.read_silver(spark, silver)
+
+
 def rollup_days(spark: SparkSession, tables: str, start: str | None = None, end: str | None = None) -> DataFrame:
     silver = run_folder(spark, "silver")
     plans.rollup_range(bronze(spark, tables), silver, start, end)
@@ -249,6 +256,14 @@ def resume_backlog(spark: SparkSession, tables: str) -> DataFrame:
     return ops.resume_backlog(commits, topic_records(spark, tables))
 
 
+def consumer_throughput(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.consumer_throughput(read_commits(spark, table_path(tables, "consumer_commits")))
+
+
+def stream_bronze_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    return ops.stream_bronze_reconcile(bronze(spark, tables), topic_records(spark, tables))
+
+
 def commit_rewinds(spark: SparkSession, tables: str) -> DataFrame:
     return ops.commit_rewinds(read_commits(spark, table_path(tables, "consumer_commits")))
 

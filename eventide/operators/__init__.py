@@ -2,6 +2,7 @@
 
 from eventide.operators.activity import (
     amount_quantiles,
+    stream_bronze_reconcile,
     approx_daily_users,
     daily_active_users,
     event_type_mix,
@@ -12,6 +13,7 @@ from eventide.operators.activity import (
 from eventide.operators.consumers import (
     commit_rewinds,
     consumer_lag,
+    consumer_throughput,
     latest_commits,
     restart_positions,
     resume_backlog,
@@ -47,6 +49,7 @@ __all__ = [
     "bronze_quality_daily",
     "commit_rewinds",
     "consumer_lag",
+    "consumer_throughput",
     "corrupt_rate_daily",
     "corrupt_records",
     "daily_active_users",
@@ -70,6 +73,7 @@ __all__ = [
     "rollup_days",
     "run_history",
     "sessionize",
+    "stream_bronze_reconcile",
     "sum_by_user",
     "to_envelope",
     "top_spenders_daily",

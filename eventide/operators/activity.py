@@ -129,6 +129,30 @@ def user_day_activity(bronze: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def stream_bronze_reconcile(bronze: DataFrame, records: DataFrame) -> DataFrame:
+    """Per UTC event day: bronze rows and users beside valid topic events and users.
+
+    Both flows are keyed by when the event happened (``event_ts`` in bronze,
+    the payload time on the topic), so a day missing from one flow, or far
+    smaller there, shows up directly.  Rows without an event time are left out.
+    """
+    lake = (
+        bronze.where(F.col("event_ts").isNotNull())
+        .groupBy(utc_date("event_ts").alias("event_date"))
+        .agg(F.count("*").alias("bronze_rows"), F.count_distinct("user_id").alias("bronze_users"))
+    )
+    stream = (
+        valid_events(records)
+        .where(F.col("event_time").isNotNull())
+        .groupBy(utc_date("event_time").alias("event_date"))
+        .agg(F.count("*").alias("topic_events"), F.count_distinct("user_id").alias("topic_users"))
+    )
+    return lake.join(stream, "event_date", "full").select(
+        "event_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("bronze_rows", "bronze_users", "topic_events", "topic_users")],
+    )
+
+
 # Reference SQL (DuckDB) for the reports above, over tables registered as views.
 DAILY_ACTIVE_USERS_SQL = """
 SELECT CAST(day_folder AS DATE) AS event_date,
@@ -173,3 +197,17 @@ SELECT coalesce(s.event_date, e.event_date) AS event_date, coalesce(s.user_id, e
        s.total_amount, coalesce(e.stream_events, 0) AS stream_events
 FROM spend s FULL OUTER JOIN seen e ON s.event_date = e.event_date AND s.user_id = e.user_id
 """
+
+STREAM_BRONZE_RECONCILE_SQL = f"""
+WITH lake AS (
+  SELECT {utc_date_sql("event_ts")} AS event_date, count(*) AS bronze_rows, count(DISTINCT user_id) AS bronze_users
+  FROM bronze_events WHERE event_ts IS NOT NULL GROUP BY 1
+), stream AS (
+  SELECT {utc_date_sql("event_time")} AS event_date, count(*) AS topic_events, count(DISTINCT user_id) AS topic_users
+  FROM ({DECODED_TOPIC_SQL}) WHERE NOT is_corrupt AND event_time IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(l.event_date, s.event_date) AS event_date,
+       coalesce(l.bronze_rows, 0) AS bronze_rows, coalesce(l.bronze_users, 0) AS bronze_users,
+       coalesce(s.topic_events, 0) AS topic_events, coalesce(s.topic_users, 0) AS topic_users
+FROM lake l FULL OUTER JOIN stream s ON l.event_date = s.event_date
+"""

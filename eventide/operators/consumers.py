@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.time import micros_to_timestamp_sql, utc_hour
 from eventide.operators.common import bounded_broadcast
 
 _POSITION = ["group_id", "topic", "partition"]
@@ -79,6 +80,23 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
+def consumer_throughput(commits: DataFrame) -> DataFrame:
+    """Per group, partition and UTC hour of commit: commits, offsets advanced and offsets rewound.
+
+    Each commit is compared with the one before it for the same group and
+    partition (ordered by time, then offset); the first commit of a partition
+    moves nothing.
+    """
+    order = Window.partitionBy(*_POSITION).orderBy("commit_ts", "committed_offset")
+    step = F.col("committed_offset") - F.lag("committed_offset").over(order)
+    steps = commits.select(*_POSITION, "commit_ts", step.alias("_step"))
+    return steps.groupBy(*_POSITION, utc_hour("commit_ts").alias("hour")).agg(
+        F.count("*").alias("commits"),
+        F.coalesce(F.sum(F.when(F.col("_step") > 0, F.col("_step"))), F.lit(0)).cast("bigint").alias("advanced"),
+        F.coalesce(F.sum(F.when(F.col("_step") < 0, -F.col("_step"))), F.lit(0)).cast("bigint").alias("rewound"),
+    )
+
+
 # Reference SQL (DuckDB) for the reports above, over tables registered as views.
 _LATEST_COMMITS_SQL = """
 SELECT group_id, topic, partition,
@@ -117,3 +135,16 @@ FROM (
   FROM consumer_commits
 ) WHERE committed_offset < previous_offset
 """
+
+CONSUMER_THROUGHPUT_SQL = f"""
+SELECT group_id, topic, partition,
+       {micros_to_timestamp_sql("epoch_us(commit_ts) - (epoch_us(commit_ts) % 3600000000)")} AS hour,
+       count(*) AS commits,
+       CAST(coalesce(sum(step) FILTER (WHERE step > 0), 0) AS BIGINT) AS advanced,
+       CAST(coalesce(sum(-step) FILTER (WHERE step < 0), 0) AS BIGINT) AS rewound
+FROM (
+  SELECT *, committed_offset - lag(committed_offset) OVER (
+    PARTITION BY group_id, topic, partition ORDER BY commit_ts, committed_offset) AS step
+  FROM consumer_commits
+) GROUP BY 1, 2, 3, 4
+"""
