@@ -45,10 +45,12 @@ def table_path(tables: str, name: str) -> str:
 
 
 def bronze(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze events with their declared schema."""
     return read_bronze(spark, table_path(tables, "bronze_events")).drop("event_date")
 
 
 def topic_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored topic records, as a topic reader returns them."""
     return read_table(spark, table_path(tables, "topic_messages"), TOPIC_RECORD)
 
 
@@ -61,50 +63,62 @@ def topic_spec(tables: str, name: str = TOPIC_NAME) -> TopicSpec:
 
 
 def daily_active_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct users and distinct purchasers per bronze folder."""
     return ops.daily_active_users(bronze(spark, tables))
 
 
 def approx_daily_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct users per bronze folder, cheap enough for the whole history."""
     return ops.approx_daily_users(bronze(spark, tables))
 
 
 def amount_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and 95th percentile of purchase amounts per bronze folder."""
     return ops.amount_quantiles(bronze(spark, tables))
 
 
 def top_spenders_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten users with the highest total amount in each bronze folder."""
     return ops.top_spenders_daily(bronze(spark, tables))
 
 
 def user_first_last_seen(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user: events, first and last event time, active folders."""
     return ops.user_first_last_seen(bronze(spark, tables))
 
 
 def user_day_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze amount totals beside topic event counts, per user and day."""
     return ops.user_day_activity(bronze(spark, tables), topic_records(spark, tables))
 
 
 def bronze_quality_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per folder: rows and counts of suspect values, to decide whether a day can be rolled up."""
     return ops.bronze_quality_daily(bronze(spark, tables))
 
 
 def bronze_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Events stored more than once in bronze, and whether the copies are identical."""
     return ops.bronze_duplicates(bronze(spark, tables))
 
 
 def dedup_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-day user totals counting each event once, in the folder of its first landing."""
     return ops.dedup_rollup(bronze(spark, tables))
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows that landed in a folder later than the UTC day their event happened."""
     return ops.late_arrivals(bronze(spark, tables))
 
 
 def event_type_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and users per folder and raw event type, exposing badly written types."""
     return ops.event_type_mix(bronze(spark, tables))
 
 
 def user_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Total amount per user over every bronze row."""
     return ops.user_totals(bronze(spark, tables))
 
 
@@ -117,24 +131,29 @@ def day_totals(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> Data
 
 
 def read_bronze_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze rows with their declared schema and the folder's date as ``event_date``."""
     return read_bronze(spark, table_path(tables, "bronze_events"))
 
 
 def day_slice_rows(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The rows stored in one day's folder, unchanged."""
     return day_slice(bronze(spark, tables), day)
 
 
 def write_day_folder(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Write one day's bronze rows to a dated folder and read the folder back."""
     root = run_folder(spark, "bronze-days")
     write_day(day_slice(bronze(spark, tables), day), root, day)
     return read_day(spark, root, day, schema=BRONZE)
 
 
 def event_envelope(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze rows shaped as the three-field user event the topic carries."""
     return ops.to_envelope(bronze(spark, tables))
 
 
 def json_encode(spark: SparkSession, tables: str) -> DataFrame:
+    """Each bronze row's user event as UTF-8 JSON bytes, ready to publish."""
     return ops.encode_events(bronze(spark, tables))
 
 
@@ -142,6 +161,7 @@ def json_encode(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scheduled_rollup(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The daily scheduled run at ``as_of``: roll up the last complete UTC day only."""
     silver = run_folder(spark, "silver")
     day = plans.scheduled_day(as_of)
     plans.scheduled_rollup(bronze(spark, tables), silver, as_of)
@@ -156,12 +176,14 @@ def daily_rollup(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> Da
 
 
 def rollup_days(spark: SparkSession, tables: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Per-day user totals for every folder in a range, written to silver in one job."""
     silver = run_folder(spark, "silver")
     plans.rollup_range(bronze(spark, tables), silver, start, end)
     return plans.read_silver(spark, silver)
 
 
 def backfill_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Roll up exactly the days the scheduler never completed, according to its run log."""
     silver = run_folder(spark, "silver")
     runs = read_dag_runs(spark, table_path(tables, "dag_runs"))
     plans.backfill_rollup(bronze(spark, tables), runs, silver)
@@ -181,11 +203,13 @@ def silver_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def days_to_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Days of the schedule's span without a successful run, with the tries made."""
     runs = read_dag_runs(spark, table_path(tables, "dag_runs"))
     return ops.days_to_backfill(runs, bronze(spark, tables))
 
 
 def run_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Per job and covered day: runs, failures, final state and time spent."""
     return ops.run_history(read_dag_runs(spark, table_path(tables, "dag_runs")))
 
 
@@ -193,43 +217,53 @@ def run_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def partition_offsets(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic partition: records, offset range, missing offsets, time span."""
     return ops.partition_offsets(topic_records(spark, tables))
 
 
 def topic_hourly_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages, payload bytes and keyed messages per partition and hour."""
     return ops.topic_hourly_volume(topic_records(spark, tables))
 
 
 def redelivered_payloads(spark: SparkSession, tables: str) -> DataFrame:
+    """Payloads delivered more than once, as a producer-retry audit."""
     return ops.redelivered_payloads(topic_records(spark, tables))
 
 
 def late_messages(spark: SparkSession, tables: str, threshold_seconds: float = 600) -> DataFrame:
+    """Valid events whose event time lies far before their send time."""
     return ops.late_messages(topic_records(spark, tables), threshold_seconds)
 
 
 def corrupt_rate_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Undecodable messages per partition and day, to watch producer health."""
     return ops.corrupt_rate_daily(topic_records(spark, tables))
 
 
 def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid events and users per UTC event day and event type."""
     return ops.daily_event_counts(topic_records(spark, tables))
 
 
 def json_decode(spark: SparkSession, tables: str) -> DataFrame:
+    """Every topic record decoded, corrupt payloads flagged instead of stopping."""
     return ops.decoded_records(topic_records(spark, tables))
 
 
 def user_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's topic events grouped into sessions split by inactivity gaps."""
     events = ops.decoded_records(topic_records(spark, tables)).where(~F.col("is_corrupt"))
     return ops.sessionize(events, gap_seconds=gap_seconds)
 
 
 def subscribe_topic(spark: SparkSession, tables: str, topic: str = TOPIC_NAME) -> DataFrame:
+    """The raw records of one topic from the earliest offset, undecoded."""
     return read_topic(spark, topic_spec(tables, topic))
 
 
 def quarantine_corrupt(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the undecodable records to a quarantine table and read it back."""
     path = f"{run_folder(spark, 'quarantine')}/records"
     plans.quarantine_corrupt(topic_records(spark, tables), path)
     return plans.read_quarantined(spark, path)
@@ -247,24 +281,29 @@ def publish_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each group's latest committed position trails each partition's end."""
     commits = read_commits(spark, table_path(tables, "consumer_commits"))
     return ops.consumer_lag(commits, topic_records(spark, tables))
 
 
 def resume_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """The records each consumer group would read on restart."""
     commits = read_commits(spark, table_path(tables, "consumer_commits"))
     return ops.resume_backlog(commits, topic_records(spark, tables))
 
 
 def consumer_throughput(spark: SparkSession, tables: str) -> DataFrame:
+    """Commits and offsets advanced or rewound per group, partition and hour."""
     return ops.consumer_throughput(read_commits(spark, table_path(tables, "consumer_commits")))
 
 
 def stream_bronze_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC event day: bronze rows and users beside valid topic events and users."""
     return ops.stream_bronze_reconcile(bronze(spark, tables), topic_records(spark, tables))
 
 
 def commit_rewinds(spark: SparkSession, tables: str) -> DataFrame:
+    """Commits that moved a group's position backwards, and what they replay."""
     return ops.commit_rewinds(read_commits(spark, table_path(tables, "consumer_commits")))
 
 
@@ -279,10 +318,12 @@ def consume_into(spark: SparkSession, spec: TopicSpec, root: str, group: str = C
 
 
 def land_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The consumer job: land valid topic events exactly once, partitioned by event date."""
     return consume_into(spark, topic_spec(tables), run_folder(spark, "consumer"))
 
 
 def consume_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The consumer job's decoded valid events, read from its landed table."""
     return land_events(spark, tables).drop("event_date")
 
 
@@ -303,6 +344,7 @@ def strict_consume(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def print_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Watch the decoded stream on the console; returns per-batch row counts."""
     run = run_folder(spark, "console")
     events = streaming.decode_stream(subscribe(spark, topic_spec(tables)))
     shown = events.where(~F.col("is_corrupt")).select(
@@ -328,21 +370,25 @@ def _run_updates(spark: SparkSession, name: str, aggregated: DataFrame, schema:
 
 
 def hourly_event_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming event counts per tumbling UTC hour and event type."""
     agg = streaming.hourly_event_counts_stream(_valid_stream(spark, tables))
     return _run_updates(spark, "hourly-counts", agg, agg.schema, ["window_start", "event_type"])
 
 
 def approx_hourly_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming estimated distinct users per UTC hour."""
     agg = streaming.approx_hourly_users_stream(_valid_stream(spark, tables))
     return _run_updates(spark, "hourly-users", agg, agg.schema, ["window_start"])
 
 
 def stream_user_day_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Streaming running events and purchases per UTC event day and user."""
     agg = streaming.user_day_counts_stream(_valid_stream(spark, tables))
     return _run_updates(spark, "user-day-counts", agg, agg.schema, ["event_date", "user_id"])
 
 
 def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """The stream without redeliveries: the first delivery of each payload and its copies."""
     agg = streaming.first_deliveries_stream(_valid_stream(spark, tables))
     final = _run_updates(spark, "dedup", agg, agg.schema, ["topic", "value"])
     return final.select(
