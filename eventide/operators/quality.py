@@ -41,39 +41,29 @@ def bronze_quality_daily(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _all_equal(c: str):
-    """True when the group's values of ``c`` are all NULL or all one value (NaN equal to NaN)."""
-    return (F.count(c) == 0) | ((F.count(c) == F.count("*")) & (F.min(c) == F.max(c)))
-
-
 def bronze_duplicates(bronze: DataFrame) -> DataFrame:
     """Events stored more than once: copies, folders, folder span, identical or not.
 
-    One grouped pass per ``event_id``: equality of all copies is decided from
-    per-column counts and min/max, which are partial aggregates, so no full row
-    needs to be compared pairwise or shuffled twice.
+    Three hash aggregations, each combined map-side before its shuffle, so
+    neither a hot event nor wide text columns force a sort: rows are first
+    folded to distinct rows with a multiplicity (grouping compares every
+    column, NULL equal to NULL and NaN equal to NaN), then to (event, folder),
+    then to events.  Copies are identical when an event has one distinct row.
     """
-    identical = _all_equal(_ROW_COLUMNS[0])
-    for c in _ROW_COLUMNS[1:]:
-        identical = identical & _all_equal(c)
+    distinct_rows = bronze.groupBy(*_ROW_COLUMNS).agg(F.count("*").alias("_n"))
+    per_folder = distinct_rows.groupBy("event_id", folder_date("day_folder").alias("_day")).agg(
+        F.sum("_n").alias("_n"), F.count("*").alias("_versions")
+    )
     return (
-        bronze.groupBy("event_id")
+        per_folder.groupBy("event_id")
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("day_folder").alias("folders"),
-            F.min("day_folder").alias("_first"),
-            F.max("day_folder").alias("_last"),
-            identical.alias("identical"),
+            F.sum("_n").cast("bigint").alias("copies"),
+            F.count("*").alias("folders"),
+            F.min("_day").alias("first_folder"),
+            F.max("_day").alias("last_folder"),
+            (F.sum("_versions") == 1).alias("identical"),
         )
         .where(F.col("copies") > 1)
-        .select(
-            "event_id",
-            "copies",
-            "folders",
-            folder_date("_first").alias("first_folder"),
-            folder_date("_last").alias("last_folder"),
-            "identical",
-        )
     )
 
 
