@@ -4,6 +4,7 @@ from eventide.plans.jobs import (
     backfill_rollup,
     daily_rollup,
     rollup_range,
+    rollup_through,
     scheduled_day,
     scheduled_rollup,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "read_quarantined",
     "read_silver",
     "rollup_range",
+    "rollup_through",
     "scheduled_day",
     "scheduled_rollup",
     "write_silver_day",

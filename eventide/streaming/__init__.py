@@ -16,6 +16,7 @@ from eventide.streaming.consumer import (
     drain,
     group_paths,
     land,
+    publish_stream,
     read_landed,
     read_quarantine,
     strict_decode,
@@ -33,6 +34,7 @@ __all__ = [
     "group_paths",
     "hourly_event_counts_stream",
     "land",
+    "publish_stream",
     "read_final",
     "read_landed",
     "read_quarantine",

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.time import utc_date
 from eventide.operators.common import cluster_for_write, decoded
 from eventide.schemas import LANDED_EVENT, TOPIC_RECORD
+from eventide.sources.topic import TopicSpec, publish
 
 _BATCH = "batch_id"
 _QUARANTINE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
@@ -188,3 +189,26 @@ def consume_group(
         query_name=None,
         strict=strict,
     )
+
+
+def publish_stream(
+    messages: DataFrame,
+    spec: TopicSpec,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish a stream of messages (binary ``value``, optional ``key``) to a topic.
+
+    Kafka: Spark's Kafka sink, at-least-once, failing the query when a send
+    fails.  Files: each micro-batch is appended with :func:`publish`; the
+    checkpoint records which input was published.
+    """
+    if "key" not in messages.columns:
+        messages = messages.withColumn("key", F.lit(None).cast("binary"))
+    if spec.kind == "kafka":
+        opts = {"kafka.bootstrap.servers": spec.location, "topic": spec.name}
+        opts.update(spec.options)
+        writer = messages.select("key", "value").writeStream.format("kafka").options(**opts)
+    else:
+        writer = messages.select("key", "value").writeStream.foreachBatch(lambda batch, _: publish(batch, spec))
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DRAIN)).start()

@@ -118,3 +118,14 @@ def test_backfill_leaves_successful_days_untouched(spark, tables, scratch):
     written = {r[0] for r in plans.read_silver(spark, scratch).select("event_date").distinct().collect()}
     done = {r[0] for r in successful_days(runs).collect()}
     assert written and not written & done
+
+
+def test_rollup_through_as_of_processes_last_day_or_backfills_from_start(spark, tables, scratch):
+    events = _bronze(spark, tables)
+    as_of = dt.datetime(2024, 1, 16, 0, 5, tzinfo=dt.timezone.utc)
+    plans.rollup_through(events, f"{scratch}/a", as_of)
+    days = {r[0] for r in plans.read_silver(spark, f"{scratch}/a").select("event_date").distinct().collect()}
+    assert days == {dt.date(2024, 1, 15)}
+    plans.rollup_through(events, f"{scratch}/b", as_of, start="2024-01-13")
+    days = {r[0] for r in plans.read_silver(spark, f"{scratch}/b").select("event_date").distinct().collect()}
+    assert days == {dt.date(2024, 1, 13), dt.date(2024, 1, 14), dt.date(2024, 1, 15)}

@@ -164,3 +164,16 @@ def test_groups_keep_separate_positions(spark, small_tables, scratch):
     a = streaming.read_landed(spark, streaming.group_paths(scratch, "a")["landed"]).count()
     b = streaming.read_landed(spark, streaming.group_paths(scratch, "b")["landed"]).count()
     assert a == b == decoded(ep.topic_records(spark, small_tables)).where(~F.col("is_corrupt")).count()
+
+
+def test_producer_stream_publishes_every_bronze_row(spark, small_tables, scratch):
+    from eventide.operators import encode_events
+    from eventide.schemas import BRONZE
+
+    rows = spark.readStream.schema(BRONZE).option("pathGlobFilter", "bronze_events.parquet").parquet(small_tables)
+    spec = TopicSpec.files(f"{scratch}/topic")
+    query = streaming.publish_stream(encode_events(rows).select("value"), spec, f"{scratch}/ckpt")
+    streaming.drain(query)
+    again = streaming.publish_stream(encode_events(rows).select("value"), spec, f"{scratch}/ckpt")
+    streaming.drain(again)
+    assert read_topic(spark, spec).count() == ep.bronze(spark, small_tables).count()
