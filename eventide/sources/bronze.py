@@ -31,21 +31,30 @@ def read_bronze(
     path: str,
     schema: T.StructType = BRONZE,
     layout: str = "table",
+    days: list[dt.date | str] | None = None,
 ) -> DataFrame:
     """Read bronze events with a declared schema and add ``event_date``.
 
     The schema is applied, never inferred, and values are neither cast nor
     cleaned.  ``event_date`` is the date named by ``day_folder``.  A missing
-    path raises ``PATH_NOT_FOUND``.
+    path raises ``PATH_NOT_FOUND``.  With the folders layout, ``days`` limits
+    the read to those day folders: they are named in one path pattern, so only
+    they are listed and read (days without a folder are skipped, but at least
+    one must exist).
     """
     if layout == "table":
         df = spark.read.schema(schema).parquet(path)
+        if days is not None:
+            df = df.where(F.col("day_folder").isin([_day_text(d) for d in days]))
     elif layout == "folders":
         file_schema = T.StructType([f for f in schema.fields if f.name != "day_folder"])
+        source = path
+        if days is not None:
+            source = f"{path.rstrip('/')}/{{{','.join(_day_text(d) for d in days)}}}"
         df = (
             spark.read.schema(file_schema)
             .option("recursiveFileLookup", "true")
-            .parquet(path)
+            .parquet(source)
             .withColumn(
                 "day_folder", F.regexp_extract(F.col("_metadata.file_path"), _DAY_IN_PATH, 1)
             )

@@ -129,3 +129,14 @@ def test_rollup_through_as_of_processes_last_day_or_backfills_from_start(spark,
     plans.rollup_through(events, f"{scratch}/b", as_of, start="2024-01-13")
     days = {r[0] for r in plans.read_silver(spark, f"{scratch}/b").select("event_date").distinct().collect()}
     assert days == {dt.date(2024, 1, 13), dt.date(2024, 1, 14), dt.date(2024, 1, 15)}
+
+
+def test_folders_layout_reads_only_named_days(spark, tables, scratch):
+    events = _bronze(spark, tables)
+    for day in ("2024-01-05", "2024-01-06", "2024-01-07"):
+        write_day(day_slice(events, day).drop("day_folder"), scratch, day)
+    back = read_bronze(spark, scratch, layout="folders", days=["2024-01-05", "2024-01-07", "2024-01-08"])
+    assert {r[0] for r in back.select("day_folder").distinct().collect()} == {"2024-01-05", "2024-01-07"}
+    assert back.count() == day_slice(events, "2024-01-05").count() + day_slice(events, "2024-01-07").count()
+    listed = back._jdf.queryExecution().executedPlan().toString()
+    assert "2024-01-06" not in listed
