@@ -169,7 +169,7 @@ def scheduled_rollup(spark: SparkSession, tables: str, as_of: dt.datetime = DEFA
 
 
 def daily_rollup(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """The original one-day job: roll up one folder into its silver day (never overwriting)."""
+    """The one-day job: roll up one folder into its silver day (never overwriting)."""
     silver = run_folder(spark, "silver")
     plans.daily_rollup(bronze(spark, tables), silver, day)
     return plans.read_silver(spark, silver)

@@ -2,7 +2,7 @@
 
 Two layouts are read.  A *table* layout is one Parquet dataset whose
 ``day_folder`` column names each row's folder.  A *folders* layout is the
-original one, ``<root>/YYYY-MM-DD/*.parquet``, where the day lives only in the
+plain one, ``<root>/YYYY-MM-DD/*.parquet``, where the day lives only in the
 path; it is read recursively and the day is taken from each file's path.
 Either way the folder, not the event timestamp, decides which day a row
 belongs to.

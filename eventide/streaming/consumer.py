@@ -33,7 +33,7 @@ def decode_stream(records: DataFrame) -> DataFrame:
 def strict_decode(records: DataFrame) -> DataFrame:
     """Decode and fail the job at the first payload that cannot be decoded.
 
-    This is the consumer's original behaviour; the failing task reports the
+    Use it where a bad payload must halt the pipeline; the failing task reports the
     record's partition and offset.
     """
     return _fail_on_corrupt(decode_stream(records)).select(*LANDED_EVENT.fieldNames())
@@ -132,7 +132,7 @@ def decode_events(records: DataFrame, on_error: str = "fail") -> DataFrame:
     """Decode topic records (batch or stream) into user events.
 
     ``on_error="fail"`` stops the job at the first corrupt payload, as the
-    original consumer does; ``"keep"`` returns every record with its raw
+    strict consumer does; ``"keep"`` returns every record with its raw
     ``value`` and an ``is_corrupt`` flag; ``"drop"`` keeps valid events only.
     """
     if on_error == "fail":
