@@ -177,3 +177,19 @@ def test_producer_stream_publishes_every_bronze_row(spark, small_tables, scratch
     again = streaming.publish_stream(encode_events(rows).select("value"), spec, f"{scratch}/ckpt")
     streaming.drain(again)
     assert read_topic(spark, spec).count() == ep.bronze(spark, small_tables).count()
+
+
+def test_batch_replayed_after_a_crash_lands_once(spark, small_tables, scratch):
+    records = ep.topic_records(spark, small_tables)
+    topic = f"{scratch}/topic"
+    records.write.parquet(topic)
+    first = _consume(spark, topic, f"{scratch}/g").count()
+    # Simulate a crash after the sink wrote batch 0 but before the query committed it:
+    # without the commit marker the restarted query runs batch 0 again.
+    commits = f"{scratch}/g/checkpoint/commits"
+    for name in ("0", ".0.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    replayed = _consume(spark, topic, f"{scratch}/g")
+    assert replayed.count() == first == decoded(records).where(~F.col("is_corrupt")).count()
+    assert streaming.read_quarantine(spark, f"{scratch}/g/quarantine").count() == corrupt_records(records).count()
