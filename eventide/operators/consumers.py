@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import micros_to_timestamp_sql, utc_hour
 from eventide.operators.common import bounded_broadcast
+from eventide.operators.sequence import with_previous
 
 _POSITION = ["group_id", "topic", "partition"]
 # Groups x topic partitions is a small dimension; beyond this it is shuffled, not broadcast.
@@ -69,12 +70,20 @@ def resume_backlog(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _with_previous_commit(positions: DataFrame, out: str) -> DataFrame:
+    """Each commit with the offset of the group's commit before it in the same partition.
+
+    Commits are ordered by time, then offset.  A group that commits very often
+    in one partition is spread over tasks by hour instead of sorted in one.
+    """
+    return with_previous(positions, _POSITION, ["commit_ts", "committed_offset"], "committed_offset", out)
+
+
 def commit_rewinds(commits: DataFrame) -> DataFrame:
     """Commits that moved a group's position backwards, and how many records they replay."""
-    order = Window.partitionBy(*_POSITION).orderBy("commit_ts", "committed_offset")
-    previous = F.lag("committed_offset").over(order)
+    positions = commits.select(*_POSITION, "commit_ts", "committed_offset")
     return (
-        commits.select(*_POSITION, "commit_ts", "committed_offset", previous.alias("previous_offset"))
+        _with_previous_commit(positions, "previous_offset")
         .where(F.col("committed_offset") < F.col("previous_offset"))
         .withColumn("replayed", F.col("previous_offset") - F.col("committed_offset"))
     )
@@ -87,9 +96,10 @@ def consumer_throughput(commits: DataFrame) -> DataFrame:
     partition (ordered by time, then offset); the first commit of a partition
     moves nothing.
     """
-    order = Window.partitionBy(*_POSITION).orderBy("commit_ts", "committed_offset")
-    step = F.col("committed_offset") - F.lag("committed_offset").over(order)
-    steps = commits.select(*_POSITION, "commit_ts", step.alias("_step"))
+    positions = commits.select(*_POSITION, "commit_ts", "committed_offset")
+    steps = _with_previous_commit(positions, "_previous").select(
+        *_POSITION, "commit_ts", (F.col("committed_offset") - F.col("_previous")).alias("_step")
+    )
     return steps.groupBy(*_POSITION, utc_hour("commit_ts").alias("hour")).agg(
         F.count("*").alias("commits"),
         F.coalesce(F.sum(F.when(F.col("_step") > 0, F.col("_step"))), F.lit(0)).cast("bigint").alias("advanced"),
