@@ -30,3 +30,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job called ``name``."""
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex[:16]}"
+
+
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming aggregation state in RocksDB on executor disk.
+
+    Spark's default store holds every state entry in executor memory, which a
+    long-running aggregate or de-duplication outgrows.  RocksDB keeps entries on
+    local disk and, with changelog checkpointing, uploads only each batch's
+    changes.  A session that has chosen another store keeps it, and a query
+    restarted from a checkpoint keeps the store it was started with.
+    """
+    if spark.conf.get(_STATE_PROVIDER) == _IN_MEMORY_STATE:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_STATE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import utc_date
 from eventide.operators.activity import distinct_estimate
+from eventide.session import use_disk_state
 from eventide.functions.time import micros_to_timestamp_sql, utc_date_sql
 
 _BATCH = "batch_id"
@@ -30,7 +31,12 @@ def write_updates(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's changed keys."""
+    """Run a streaming aggregate in update mode, appending each batch's changed keys.
+
+    The state is kept in RocksDB unless the session has chosen a state store
+    (see :func:`eventide.session.use_disk_state`).
+    """
+    use_disk_state(aggregated.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{_BATCH}={batch_id}")
