@@ -9,12 +9,19 @@ from eventide.plans.jobs import (
     scheduled_rollup,
 )
 from eventide.plans.topic_jobs import publish_events, quarantine_corrupt, read_quarantined
-from eventide.plans.silver import merge_into_silver, read_silver, write_silver_day, write_silver_days
+from eventide.plans.silver import (
+    merge_into_silver,
+    merged_days,
+    read_silver,
+    write_silver_day,
+    write_silver_days,
+)
 
 __all__ = [
     "backfill_rollup",
     "daily_rollup",
     "merge_into_silver",
+    "merged_days",
     "publish_events",
     "quarantine_corrupt",
     "read_quarantined",

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from eventide import entrypoints as ep
+from eventide import operators as ops
+from eventide import plans
 from eventide.operators import decoded
 from eventide.operators.sessions import session_segments
 
@@ -50,3 +54,22 @@ def test_session_event_pass_is_partitioned_by_user_and_bucket(spark, tables):
     plan = _plan(session_segments(events))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and all("_u#" in line and "_b#" in line for line in exchanges)
+
+
+def test_silver_merge_reads_only_the_days_it_touches(spark, tables, scratch):
+    events = ep.bronze(spark, tables)
+    plans.write_silver_days(ops.rollup_days(events, end="2024-03-15"), scratch)
+    updates = ops.rollup_days(events, start="2024-03-14", end="2024-03-16")
+    scans = [
+        line
+        for line in plans.merged_days(spark, scratch, updates)._jdf.queryExecution().sparkPlan().toString().splitlines()
+        if "FileScan parquet" in line and "PartitionFilters" in line
+    ]
+    assert scans and all("2024-03-14" in line and "2024-03-16" in line for line in scans)
+    assert all("2024-03-13" not in line for line in scans)
+
+
+def test_commit_reports_spread_a_partition_over_hour_buckets(spark, tables):
+    plan = _plan(ep.consumer_throughput(spark, tables))
+    # The commit rows are sorted per (group, topic, partition, hour bucket).
+    assert re.search(r"Exchange hashpartitioning\(group_id#\d+, topic#\d+, partition#\d+, _b#\d+L?, \d+\)", plan)
