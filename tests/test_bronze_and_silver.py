@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -140,3 +141,12 @@ def test_folders_layout_reads_only_named_days(spark, tables, scratch):
     assert back.count() == day_slice(events, "2024-01-05").count() + day_slice(events, "2024-01-07").count()
     listed = back._jdf.queryExecution().executedPlan().toString()
     assert "2024-01-06" not in listed
+
+
+def test_empty_day_folder_gives_no_rows_with_a_declared_schema(spark, scratch):
+    folder = os.path.join(scratch, "2024-03-15")
+    os.makedirs(folder)
+    day = read_day(spark, scratch, "2024-03-15", schema=BRONZE)
+    assert day.count() == 0 and day.schema == BRONZE
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        read_day(spark, scratch, "2024-03-15")
