@@ -150,3 +150,10 @@ def test_empty_day_folder_gives_no_rows_with_a_declared_schema(spark, scratch):
     assert day.count() == 0 and day.schema == BRONZE
     with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
         read_day(spark, scratch, "2024-03-15")
+
+
+def test_merge_into_missing_silver_creates_it(spark, tables, scratch):
+    updates = ops.rollup_days(ep.bronze(spark, tables), start="2024-03-14", end="2024-03-16")
+    silver = os.path.join(scratch, "silver")
+    plans.merge_into_silver(spark, silver, updates)
+    assert bag(plans.read_silver(spark, silver)) == bag(updates)
