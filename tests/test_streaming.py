@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventide import entrypoints as ep
 from eventide import plans, streaming
 from eventide.operators import corrupt_records, decoded
+from eventide.session import use_disk_state
 from eventide.sources import TopicSpec, read_topic, subscribe
 from tests.frames import bag
 
@@ -193,3 +194,18 @@ def test_batch_replayed_after_a_crash_lands_once(spark, small_tables, scratch):
     replayed = _consume(spark, topic, f"{scratch}/g")
     assert replayed.count() == first == decoded(records).where(~F.col("is_corrupt")).count()
     assert streaming.read_quarantine(spark, f"{scratch}/g/quarantine").count() == corrupt_records(records).count()
+
+
+def test_state_store_is_rocksdb_unless_the_session_chose_one(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        use_disk_state(spark)
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+        # A made-up provider name standing for a store the session chose itself.
+        spark.conf.set(key, "example.ChosenStateStoreProvider")
+        use_disk_state(spark)
+        assert spark.conf.get(key) == "example.ChosenStateStoreProvider"
+    finally:
+        spark.conf.set(key, before)
