@@ -1,31 +1,43 @@
 """Byte-level BPE ids of whole texts, as the tokenizers library gives them.
 
 The split pattern of these vocabularies starts a new match at every single space between two
-characters that aren't white space.  Texts are cut there; the ids of each cut piece are kept, so a
-word that recurs is encoded once per worker.
+characters that aren't white space.  Texts are cut there, and of all equal pieces in a run of texts
+one is encoded.
 """
 
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from eventide.llm.words import span_hashes, utf8
+
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_PIECES = 1_000_000
+TOGETHER_BYTES = 4 << 20
 
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_TOGETHER = 1 << 17
 #: Below this character both libraries agree on what a letter or a number is, whatever their Unicode version.
-_SETTLED = "ɐ"
+_SETTLED = "\u0250"
+_SETTLED_BYTE = _SETTLED.encode()[0]
+
+
+def _bytes_in(*values: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+_WHITE = _bytes_in(*range(0x09, 0x0E), *range(0x1C, 0x21))
+#: First bytes of the characters among which white space beyond ASCII lies.
+_MAYBE_WHITE = _bytes_in(0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -35,17 +47,6 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
-class _Kept(dict):
-    """Ids of a space and a piece, by piece.  Pieces next to white space are encoded but not kept."""
-
-    def __init__(self, bpe: ByteBpe):
-        super().__init__()
-        self.bpe = bpe
-
-    def __missing__(self, piece: str) -> bytes:
-        return self.bpe._whole(" " + piece)
-
-
 class ByteBpe:
     """Encodes texts to ids, given as little-endian unsigned 32-bit integers in bytes."""
 
@@ -63,59 +64,76 @@ class ByteBpe:
         self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
-        self.kept = _Kept(self)
 
-    def _whole(self, text: str) -> bytes:
+    def _whole(self, text: str) -> np.ndarray:
         if max(text, default="") < _SETTLED and not any(s in text for s in self.specials):
-            return self.fast.encode_to_numpy(text).astype("<u4").tobytes()
-        return np.asarray(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces as one text and cut its ids where the pieces end."""
-        plain = [p for p in pieces if p.isascii() or max(p) < _SETTLED]
-        ids = self.fast.encode_to_numpy(" " + " ".join(plain)).astype("<u4") if plain else np.zeros(0, "<u4")
-        ends = np.cumsum([len(p.encode()) + 1 for p in plain])
-        stops = (np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1) * 4
-        data, start = ids.tobytes(), 0
-        for piece, stop in zip(plain, stops.tolist()):
-            self.kept[piece] = data[start:stop]
-            start = stop
-        for piece in set(pieces).difference(plain):
-            self.kept[piece] = self._whole(" " + piece)
-
-    def _cut(self, text: str) -> tuple[list[str], list[bytes | None], set[str]]:
-        """The text's pieces, the ids that are kept for them, and the pieces without."""
-        pieces = text.split(" ")
-        ids = list(map(self.kept.get, pieces))
-        if None not in ids:
-            return pieces, ids, set()
-        new = {p for p, known in zip(pieces, ids) if known is None}
-        if any(not p or p[0].isspace() or p[-1].isspace() for p in new):  # such pieces are never kept
-            pieces = _CUT.split(text)
-            ids = list(map(self.kept.get, pieces))
-            new = {p for p, known in zip(pieces[1:], ids[1:]) if known is None and not p[-1].isspace()}
-        return pieces, ids, new
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+            return self.fast.encode_to_numpy(text).astype("<u4")
+        return np.asarray(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each whole text; none for null.  Special tokens' strings in a text become their ids."""
-        at = 0
-        while at < len(texts):
-            if len(self.kept) > KEPT_PIECES:
-                self.kept.clear()
-            cut, new, size = [], set(), 0
-            while at < len(texts) and size < _TOGETHER:
-                text = texts[at] or ""
-                pieces, ids, unknown = ([text], [b""], ()) if any(s in text for s in self.specials) else self._cut(text)
-                cut.append((pieces, ids))
-                new.update(unknown)
-                size += len(text)
-                at += 1
-            self._learn(list(new))
-            for pieces, ids in cut:
-                ids[0] = self._whole(pieces[0])
-                if None in ids:
-                    ids = [self.kept[p] if known is None else known for p, known in zip(pieces, ids)]
-                yield b"".join(ids)
+        body, bounds = utf8(texts)
+        row = 0
+        while row < len(texts):
+            stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + TOGETHER_BYTES, "right")) - 1)
+            span = bounds[row : stop + 1]
+            yield from self._run(body[span[0] : span[-1]], span - span[0])
+            row = stop
+
+    def _run(self, body: np.ndarray, bounds: np.ndarray) -> Iterator[bytes]:
+        starts = _cuts(body, bounds)
+        data = body.tobytes()
+        special = np.zeros(len(bounds) - 1, bool)
+        if any(s.encode() in data for s in self.specials):
+            special = np.array([any(s.encode() in data[a:b] for s in self.specials) for a, b in zip(bounds, bounds[1:])])
+            starts = starts[~special[np.searchsorted(bounds, starts, "right") - 1]]
+        at = np.searchsorted(starts, bounds)
+        heads = np.append(starts, len(body))[at[:-1]]  # a text's first piece has no space before it
+        heads = np.minimum(heads, bounds[1:])
+        ends = np.append(starts[1:], len(body))[: len(starts)]
+        ends = np.minimum(ends, bounds[np.searchsorted(bounds, starts, "right")]) if len(starts) else ends
+        ids, first, size = self._pieces(body, starts, ends)
+        stops = np.concatenate([[0], np.cumsum(size)])
+        flat = ids[np.repeat(first - stops[:-1], size) + np.arange(stops[-1])].tobytes()
+        for a, head, begin, end in zip(bounds.tolist(), heads.tolist(), (4 * stops[at[:-1]]).tolist(), (4 * stops[at[1:]]).tolist()):
+            yield self._whole(data[a:head].decode()).tobytes() + flat[begin:end]
+
+    def _pieces(self, body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and for each piece where its ids begin and how many they are."""
+        if not len(starts):
+            return np.zeros(0, "<u4"), starts, starts
+        coded = pa.array(span_hashes(body, starts, ends)).dictionary_encode()
+        which = coded.indices.to_numpy()
+        one = np.zeros(len(coded.dictionary), np.int64)
+        one[which[::-1]] = np.arange(len(which))[::-1]
+        begin, size = starts[one], ends[one] - starts[one]
+        stops = np.cumsum(size)
+        joined = body[np.repeat(begin - stops + size, size) + np.arange(stops[-1])]
+        unsettled = np.maximum.reduceat(joined, stops - size) >= _SETTLED_BYTE
+        plain = joined[np.repeat(~unsettled, size)].tobytes().decode()
+        ids = [self.fast.encode_to_numpy(plain).astype("<u4")]
+        reach = np.cumsum(self.token_bytes[ids[0]])
+        upto = np.zeros(len(one), np.int64)
+        upto[~unsettled] = np.searchsorted(reach, np.cumsum(size[~unsettled])) + 1
+        count = np.zeros(len(one), np.int64)
+        count[~unsettled] = np.diff(upto[~unsettled], prepend=0)
+        first, total = upto - count, len(ids[0])
+        for k in np.flatnonzero(unsettled).tolist():
+            ids.append(self._whole(joined[stops[k] - size[k] : stops[k]].tobytes().decode()))
+            first[k], count[k] = total, len(ids[-1])
+            total += len(ids[-1])
+        return np.concatenate(ids), first[which], count[which]
+
+
+def _cuts(body: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a single space stands between two characters of a text that certainly aren't white space."""
+    padded = np.concatenate([np.full(3, 0x20, np.uint8), body, np.full(1, 0x20, np.uint8)])
+    spaces = np.flatnonzero(body == 0x20)
+    edge = np.zeros(len(body) + 2, bool)
+    edge[bounds] = True
+    before, after = padded[spaces + 2], padded[spaces + 4]
+    wide = ((padded[spaces + 1] == 0xC2) & ((before == 0x85) | (before == 0xA0))) | _MAYBE_WHITE[padded[spaces]]
+    return spaces[~(_WHITE[before] | wide | _WHITE[after] | _MAYBE_WHITE[after] | edge[spaces] | edge[spaces + 1])]
 
 
 @lru_cache(maxsize=1)
@@ -124,7 +142,7 @@ def _encoder(model: str) -> ByteBpe:
 
 
 def encoder(model: Broadcast) -> ByteBpe:
-    """This worker's encoder for a broadcast vocabulary; it and its kept pieces outlive the task."""
+    """This worker's encoder for a broadcast vocabulary; it outlives the task."""
     return _encoder(model.value)
 
 

@@ -88,7 +88,7 @@ def pack_documents(docs: DataFrame, model_path: str, capacity: int = SEQUENCE_TO
         bpe = encoder(model)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), bpe.encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), bpe.encode(batch["text"])):
                 ids += end
                 for piece, (start, length) in enumerate(packing.cut_pieces(len(ids) // 4, capacity)):
                     rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))

@@ -84,7 +84,7 @@ def write_token_files(docs: DataFrame, model_path: str, end_id: int) -> DataFram
 
         with out:
             for batch in batches:
-                for doc_id, encoded in zip(batch["doc_id"].to_pylist(), bpe.encode(batch["text"].to_pylist())):
+                for doc_id, encoded in zip(batch["doc_id"].to_pylist(), bpe.encode(batch["text"])):
                     doc_ids.append(doc_id)
                     ids.append(np.append(np.frombuffer(encoded, "<u4"), end))
                     size += len(ids[-1])

@@ -55,6 +55,13 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _KEPT_POWERS: dict[np.uint64, np.ndarray] = {}
 
 
+def span_hashes(body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to before its end."""
+    total = np.zeros(len(body) + 1, np.uint64)
+    np.cumsum(_BYTE[body] * _powers(_BASE, len(body)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers(_BASE_INVERSE, len(body))[starts])
+
+
 def _hash_span(
     body: np.ndarray, bounds: np.ndarray, table: np.ndarray, prefixes: tuple[int, ...]
 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
