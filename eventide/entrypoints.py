@@ -56,7 +56,8 @@ def topic_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def topic_spec(tables: str, name: str = TOPIC_NAME) -> TopicSpec:
     """The stored topic dump, replayable as a stream."""
-    return TopicSpec.files(tables, name, file_glob="topic_messages.parquet")
+    # A pattern is read both as one file and as a folder of files; a plain folder name would be a file's parent.
+    return TopicSpec.files(f"{tables.rstrip('/')}/topic_messages.parque[t]", name)
 
 
 # --- bronze reports -------------------------------------------------------

@@ -22,6 +22,10 @@ from eventide.schemas import TOPIC_NAME, TOPIC_RECORD
 _ROW_INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+FILES_PER_BATCH = 64
+OFFSETS_PER_BATCH = 20_000_000
+
+
 @dataclass(frozen=True)
 class TopicSpec:
     """Where a topic lives and how to reach it."""
@@ -29,13 +33,12 @@ class TopicSpec:
     name: str = TOPIC_NAME
     kind: str = "files"
     location: str = ""
-    file_glob: str | None = None
     options: dict = field(default_factory=dict)
 
     @classmethod
-    def files(cls, folder: str, name: str = TOPIC_NAME, file_glob: str | None = None) -> "TopicSpec":
-        """A topic kept as Parquet records in ``folder`` (optionally only files matching ``file_glob``)."""
-        return cls(name=name, kind="files", location=folder.rstrip("/"), file_glob=file_glob)
+    def files(cls, folder: str, name: str = TOPIC_NAME) -> "TopicSpec":
+        """A topic kept as Parquet records in ``folder``, which may be a path pattern."""
+        return cls(name=name, kind="files", location=folder.rstrip("/"))
 
     @classmethod
     def kafka(cls, bootstrap_servers: str, name: str = TOPIC_NAME, **options: str) -> "TopicSpec":
@@ -53,13 +56,6 @@ class TopicSpec:
         return opts
 
 
-def _file_reader(reader, spec: TopicSpec):
-    reader = reader.schema(TOPIC_RECORD)
-    if spec.file_glob:
-        reader = reader.option("pathGlobFilter", spec.file_glob)
-    return reader
-
-
 def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
     """Every record of the topic, from the earliest offset to the current end, as a batch."""
     if spec.kind == "kafka":
@@ -68,31 +64,28 @@ def read_topic(spark: SparkSession, spec: TopicSpec) -> DataFrame:
         return spark.read.format("kafka").options(**opts).load()
     if spec.kind != "files":
         raise ValueError(f"unknown topic kind {spec.kind!r}")
-    records = _file_reader(spark.read, spec).parquet(spec.location)
+    records = spark.read.schema(TOPIC_RECORD).parquet(spec.location)
     return records.where(F.col("topic") == F.lit(spec.name))
 
 
 def subscribe(
     spark: SparkSession,
     spec: TopicSpec,
-    max_files_per_trigger: int | None = None,
-    max_offsets_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
+    max_offsets_per_trigger: int = OFFSETS_PER_BATCH,
 ) -> DataFrame:
     """The topic as an unbounded stream, from the earliest offset when no position is saved.
 
     The read position lives in the streaming query's checkpoint, so a restarted
     query continues where it stopped and a new checkpoint replays everything.
+    A backlog is read in bounded micro-batches, to its end.
     """
     if spec.kind == "kafka":
         reader = spark.readStream.format("kafka").options(**spec.kafka_options())
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-        return reader.load()
+        return reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load()
     if spec.kind != "files":
         raise ValueError(f"unknown topic kind {spec.kind!r}")
-    reader = _file_reader(spark.readStream, spec)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(spec.location).where(F.col("topic") == F.lit(spec.name))
 
 

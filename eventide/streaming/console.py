@@ -1,12 +1,14 @@
 """Watching a stream on the console.
 
-Spark's console sink ships every row of a batch to the driver before printing
-a few.  This tap prints at most ``num_rows`` rows of each micro-batch (only
-those reach the driver) and records, per batch, how many rows it held.
+Spark's console sink ships every row of a batch to the driver before printing a few.  This tap
+prints every row where it is processed, in the executors' output, and records how many per batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,21 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 DRAIN = {"availableNow": True}
 
 
-def tap(
-    stream: DataFrame,
-    checkpoint: str,
-    log_path: str,
-    num_rows: int = 20,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Print each micro-batch's first ``num_rows`` rows and log its size to ``log_path``."""
+def _print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        print("\n".join(batch["line"].to_pylist()), flush=True)
+        yield pa.RecordBatch.from_pydict({"printed": pa.array([batch.num_rows], pa.int64())})
+
+
+def tap(stream: DataFrame, checkpoint: str, log_path: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch's rows as JSON lines and log how many there were to ``log_path``."""
 
     def show_batch(batch: DataFrame, batch_id: int) -> None:
-        print(f"-- batch {batch_id}")
-        batch.show(num_rows, truncate=False)
-        summary = batch.agg(F.count("*").alias("rows")).select(
-            "rows", F.least(F.col("rows"), F.lit(num_rows)).cast("bigint").alias("printed")
-        )
+        lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+        printed = lines.mapInArrow(_print_lines, "printed long")
+        summary = printed.agg(F.coalesce(F.sum("printed"), F.lit(0)).alias("printed"))
         summary.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
 
     return (
@@ -41,12 +41,6 @@ def tap(
 
 
 def read_tap_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Per micro-batch: rows it held and rows printed."""
-    schema = T.StructType(
-        [
-            T.StructField("rows", T.LongType()),
-            T.StructField("printed", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    )
-    return spark.read.schema(schema).parquet(log_path).select("batch_id", "rows", "printed")
+    """Per micro-batch, how many rows were printed."""
+    schema = T.StructType([T.StructField("printed", T.LongType()), T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(log_path).select("batch_id", "printed")

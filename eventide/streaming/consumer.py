@@ -101,10 +101,11 @@ def land(
     return writer.trigger(**(trigger or DRAIN)).start()
 
 
-def drain(query: StreamingQuery, timeout_seconds: float = 900) -> None:
-    """Wait for a draining query to finish; raise its error, or a timeout."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+def drain(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait for a draining query to finish, however long it takes unless a timeout is given; raise its error."""
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
     err = query.exception()

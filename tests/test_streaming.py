@@ -120,14 +120,28 @@ def test_kafka_options_start_from_earliest():
     assert opts["kafka.security.protocol"] == "SSL"
 
 
-def test_console_tap_prints_each_batch(spark, small_tables, scratch, capfd):
-    stream = streaming.decode_stream(subscribe(spark, ep.topic_spec(small_tables)))
-    query = streaming.tap(stream.select("offset", "user_id"), f"{scratch}/ckpt", f"{scratch}/log", num_rows=5)
+def test_console_tap_prints_every_event(spark, small_tables, scratch):
+    stream = streaming.decode_stream(subscribe(spark, ep.topic_spec(small_tables))).where(~F.col("is_corrupt"))
+    query = streaming.tap(stream.select("offset", "user_id"), f"{scratch}/ckpt", f"{scratch}/log")
     streaming.drain(query)
-    log = streaming.read_tap_log(spark, f"{scratch}/log").collect()
-    assert sum(r["rows"] for r in log) == ep.topic_records(spark, small_tables).count()
-    assert all(r["printed"] <= 5 for r in log)
-    assert "-- batch 0" in capfd.readouterr().out
+    valid = streaming.decode_events(ep.topic_records(spark, small_tables), on_error="drop").count()
+    assert sum(r["printed"] for r in streaming.read_tap_log(spark, f"{scratch}/log").collect()) == valid
+
+
+@pytest.fixture()
+def split_tables(spark, small_tables, scratch) -> str:
+    """The topic table stored as a folder of four files."""
+    ep.topic_records(spark, small_tables).repartition(4).write.parquet(f"{scratch}/topic_messages.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize(
+    "job", [ep.subscribe_topic, ep.land_events, ep.hourly_event_counts, ep.stream_user_day_counts, ep.stream_dedup]
+)
+def test_topic_of_several_files_in_several_batches(spark, small_tables, split_tables, monkeypatch, job):
+    one_file = sorted(map(str, job(spark, small_tables).collect()))
+    monkeypatch.setattr(subscribe, "__defaults__", (1, 1000))  # one file in each micro-batch
+    assert one_file and sorted(map(str, job(spark, split_tables).collect())) == one_file
 
 
 def test_decode_events_modes(spark, tables):
