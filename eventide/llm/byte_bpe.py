@@ -40,7 +40,7 @@ _WHITE = _bytes_in(*range(0x09, 0x0E), *range(0x1C, 0x21))
 _MAYBE_WHITE = _bytes_in(0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable Latin-1 bytes as themselves, others from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
@@ -55,7 +55,7 @@ class ByteBpe:
         self.library.no_truncation()
         self.library.no_padding()
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        to_byte = _byte_of_character()
+        to_byte = byte_of_character()
         ranks = {
             bytes(to_byte[c] for c in token): rank
             for token, rank in json.loads(model)["model"]["vocab"].items()

@@ -18,12 +18,16 @@ import numpy as np
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
+from eventide.llm.byte_bpe import byte_of_character
+
 KEPT_RUNS = 500_000
 LEAF_CHARACTERS = 256
 FIRST_WINDOW = 16
 #: White space to Python but not to the vocabularies' split rules.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
+_CHARACTER_OF_BYTE = {byte: character for character, byte in byte_of_character().items()}
+
 Token = tuple[int, int, int]  # id, first character, character after the last
 
 
@@ -80,7 +84,14 @@ class TreeBpe:
 
     def _run(self, run: str) -> tuple[bytes, str]:
         """Ids (little-endian unsigned 32-bit) and decoded text of what stands between white space."""
-        if len(run) <= self.leaf or any(s in run for s in self.specials):
+        letters = run[:-1] if run[-1] in ".," else run
+        if len(run) <= self.leaf and letters.isalpha() and max(letters) < "\u0100":
+            # Latin letters are one piece, which only has to be lower-cased and written in the vocabulary's alphabet.
+            piece = letters.lower().encode().decode("latin-1").translate(_CHARACTER_OF_BYTE)
+            ids = [t.id for t in self.library.model.tokenize(piece)]
+            if letters != run:
+                ids += [t.id for t in self.library.model.tokenize(run[-1])]
+        elif len(run) <= self.leaf or any(s in run for s in self.specials):
             ids = self.library.encode(run, add_special_tokens=False).ids
         else:
             pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(run))
