@@ -21,13 +21,9 @@ from pyspark.sql import functions as F
 
 from eventide.schemas import USER_EVENT_FIELDS
 
-# user_id must parse as a JSON integer and timestamp as a JSON number; event_type
-# is parsed as a variant so that its JSON type can be checked instead of a number
-# or object being coerced to text.
-_PAYLOAD_SCHEMA = "user_id BIGINT, event_type VARIANT, timestamp DOUBLE, _corrupt_record STRING"
-# A double field also accepts the strings "NaN", "Infinity" and the like; rows
-# whose timestamp comes out NaN or infinite are re-checked with this schema.
-_TIMESTAMP_TYPE_SCHEMA = "timestamp VARIANT"
+# Every field is parsed as a variant, so that the JSON type of its last value can be
+# checked: nothing is coerced, and an earlier value of a repeated key has no say.
+_PAYLOAD_SCHEMA = "user_id VARIANT, event_type VARIANT, timestamp VARIANT, _corrupt_record STRING"
 _PARSE_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
@@ -38,8 +34,9 @@ _PARSE_OPTIONS = {
 _MAX_EPOCH_SECONDS = 9.2e12
 
 
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _has_type(v: Column, pattern: str) -> Column:
+    """Whether a variant is absent, JSON null, or of a type whose name matches ``pattern``."""
+    return v.isNull() | F.schema_of_variant(v).rlike(f"^(VOID|{pattern})$")
 
 
 def parse_payload(value: str | Column) -> Column:
@@ -58,35 +55,29 @@ def payload_fields(parsed: Column, value: str | Column) -> Column:
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = raw.cast("string")
-    et = parsed["event_type"]
-    seconds = parsed["timestamp"]
-    et_ok = et.isNull() | _json_type(et).isin("STRING", "VOID")
-    special = F.isnan(seconds) | (F.abs(seconds) == F.lit(float("inf")))
-    # Only for the rare NaN/infinite values: was the token a number or a string?
-    ts_ok = F.when(
-        special,
-        _json_type(F.from_json(text, _TIMESTAMP_TYPE_SCHEMA, _PARSE_OPTIONS)["timestamp"]) == F.lit("DOUBLE"),
-    ).otherwise(F.lit(True))
+    user_id, event_type, timestamp = (parsed[name] for name in USER_EVENT_FIELDS)
+    seconds = F.try_variant_get(timestamp, "$", "double")
     corrupt = (
         raw.isNull()
         | (F.octet_length(raw) == 0)
         | ~F.is_valid_utf8(text)
         | parsed.isNull()
         | parsed["_corrupt_record"].isNotNull()
-        | ~et_ok
-        | ~ts_ok
+        | ~_has_type(user_id, "BIGINT")
+        | ~_has_type(event_type, "STRING")
+        | ~_has_type(timestamp, r"BIGINT|DOUBLE|DECIMAL\(.*\)")
     )
     corrupt = F.coalesce(corrupt, F.lit(True))
 
-    finite = ~special & (F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS))
+    finite = ~F.isnan(seconds) & (F.abs(seconds) < F.lit(_MAX_EPOCH_SECONDS))
     event_time = F.when(finite, F.timestamp_seconds(seconds))
 
     def keep(c: Column) -> Column:
         return F.when(~corrupt, c)
 
     return F.struct(
-        keep(parsed["user_id"]).alias("user_id"),
-        keep(F.try_variant_get(et, "$", "string")).alias("event_type"),
+        keep(F.try_variant_get(user_id, "$", "bigint")).alias("user_id"),
+        keep(F.try_variant_get(event_type, "$", "string")).alias("event_type"),
         keep(seconds).alias("timestamp"),
         keep(event_time).alias("event_time"),
         corrupt.alias("is_corrupt"),

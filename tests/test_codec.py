@@ -17,6 +17,9 @@ VALID = {
     b'{"user_id": 7, "event_type": "click", "timestamp": 1704067207, "session": "s-1"}': (7, "click", 1704067207000000),
     b'{"user_id": 7}': (7, None, None),
     b'{"user_id": 1, "user_id": 2}': (2, None, None),
+    b'{"user_id": "x", "user_id": 5}': (5, None, None),
+    b'{"timestamp": "x", "timestamp": 1.5}': (None, None, 1500000),
+    b'{"timestamp": 1.5e9}': (None, None, 1500000000000000),
     b'{"timestamp": NaN}': (None, None, None),
     b'{"user_id": 7} x': (7, None, None),
     b'{"user_id": null, "event_type": "click\xc2\xa0", "timestamp": null}': (None, "click ", None),
@@ -26,6 +29,8 @@ VALID = {
 CORRUPT = [
     b'{"user_id": "abc", "event_type": "click", "timestamp": 1.0}',
     b'{"user_id": 7.5}',
+    b'{"user_id": 5, "user_id": "x"}',
+    b'{"timestamp": 1.5, "timestamp": "x"}',
     b'{"user_id": 99999999999999999999}',
     b'{"event_type": 5}',
     b'{"event_type": {"a": 1}}',
