@@ -12,6 +12,15 @@ from eventide.schemas import BRONZE
 _ROW_COLUMNS = BRONZE.fieldNames()
 
 
+def _distinct_rows(bronze: DataFrame) -> DataFrame:
+    """Distinct rows with their multiplicity ``_n``; NULL equals NULL.
+
+    ``props`` can hold several KB, so its SHA-256 stands for it in the shuffle.
+    """
+    narrow = bronze.select(*_ROW_COLUMNS).withColumn("props", F.unhex(F.sha2("props", 256)))
+    return narrow.groupBy(*_ROW_COLUMNS).agg(F.count("*").alias("_n"))
+
+
 def bronze_quality_daily(bronze: DataFrame) -> DataFrame:
     """Per folder: row count and counts of each kind of suspect value.
 
@@ -19,7 +28,7 @@ def bronze_quality_daily(bronze: DataFrame) -> DataFrame:
     to NULL), which both counts repeated rows and shrinks the data before the
     second, per-day aggregate; every other count is weighted by ``n``.
     """
-    distinct_rows = bronze.groupBy(*_ROW_COLUMNS).agg(F.count("*").alias("_n"))
+    distinct_rows = _distinct_rows(bronze)
     n = F.col("_n")
     amount = F.col("amount")
     day = folder_date("day_folder")
@@ -50,7 +59,7 @@ def bronze_duplicates(bronze: DataFrame) -> DataFrame:
     column, NULL equal to NULL and NaN equal to NaN), then to (event, folder),
     then to events.  Copies are identical when an event has one distinct row.
     """
-    distinct_rows = bronze.groupBy(*_ROW_COLUMNS).agg(F.count("*").alias("_n"))
+    distinct_rows = _distinct_rows(bronze)
     per_folder = distinct_rows.groupBy("event_id", folder_date("day_folder").alias("_day")).agg(
         F.sum("_n").alias("_n"), F.count("*").alias("_versions")
     )
