@@ -365,7 +365,7 @@ def _valid_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def _run_updates(spark: SparkSession, name: str, aggregated: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
     run = run_folder(spark, name)
-    query = streaming.write_updates(aggregated, f"{run}/updates", f"{run}/checkpoint")
+    query = streaming.write_updates(aggregated, keys, f"{run}/updates", f"{run}/checkpoint")
     streaming.drain(query)
     return streaming.read_final(spark, f"{run}/updates", schema, keys)
 

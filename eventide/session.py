@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,6 +33,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventide/{name}-{uuid.uuid4().hex[:16]}"
 
 
+def create_table(spark: SparkSession, schema: T.StructType, path: str, partitions: list[str]) -> None:
+    """Make sure that a Parquet table exists, so that it reads as empty until rows arrive; keeps rows it has."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partitions).parquet(path)
+
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

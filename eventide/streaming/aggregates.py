@@ -4,8 +4,10 @@ The aggregation state lives in the query's checkpoint and no watermark is set,
 so no event is ever dropped as late; the state holds one entry per output key
 (hour, type, user-day), which grows with the result, not with the input.  In
 ``update`` mode each micro-batch emits the keys it changed; they are written
-to ``<out>/batch_id=N`` (a replayed batch overwrites its own folder), and the
-current table is, for every key, the row of its latest batch.
+to a folder of that batch (a replayed batch overwrites its own), and the
+current table is, for every key, the row of its latest batch.  Every
+``MERGE_EVERY``-th batch writes the whole table instead, so readers open the
+files of that many batches at most, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -18,28 +20,37 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import utc_date
 from eventide.operators.activity import distinct_estimate
-from eventide.session import use_disk_state
+from eventide.session import create_table, use_disk_state
 from eventide.functions.time import micros_to_timestamp_sql, utc_date_sql
 
 _BATCH = "batch_id"
+_WHOLE = "is_whole"  #: 1 for a batch that holds the whole table, 0 for one with its changes only
+MERGE_EVERY = 50
 DRAIN = {"availableNow": True}
 
 
 def write_updates(
     aggregated: DataFrame,
+    keys: list[str],
     out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's changed keys.
+    """Run a streaming aggregate in update mode, writing the ``keys`` that each batch changed.
 
     The state is kept in RocksDB unless the session has chosen a state store
     (see :func:`eventide.session.use_disk_state`).
     """
     use_disk_state(aggregated.sparkSession)
+    schema = aggregated.schema
+    create_table(aggregated.sparkSession, _update_schema(schema), out_path, [_WHOLE, _BATCH])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{_BATCH}={batch_id}")
+        whole = int((batch_id + 1) % MERGE_EVERY == 0)
+        if whole:
+            earlier = _updates(batch.sparkSession, out_path, schema, before=batch_id)
+            batch = _latest(earlier.unionByName(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))), keys)
+        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{_WHOLE}={whole}/{_BATCH}={batch_id}")
 
     return (
         aggregated.writeStream.outputMode("update")
@@ -50,14 +61,31 @@ def write_updates(
     )
 
 
+def _update_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema, T.StructField(_WHOLE, T.IntegerType()), T.StructField(_BATCH, T.LongType())])
+
+
+def _updates(spark: SparkSession, out_path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The last batch (of those ``before`` one) that holds the whole table, and all changes since."""
+    updates = spark.read.schema(_update_schema(schema)).parquet(out_path)
+    if before is not None:
+        updates = updates.where(F.col(_BATCH) < before)
+    start = updates.where(F.col(_WHOLE) == 1).agg(F.max(_BATCH)).first()[0]
+    if start is not None:
+        updates = updates.where(F.col(_BATCH) >= start)
+    return updates.drop(_WHOLE)
+
+
+def _latest(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key, the values written by its latest batch."""
+    names = [c for c in updates.columns if c != _BATCH]
+    values = F.struct(*(c for c in names if c not in keys))
+    return updates.groupBy(*keys).agg(F.max_by(values, F.col(_BATCH)).alias("_v")).select(*keys, "_v.*").select(*names)
+
+
 def read_final(spark: SparkSession, out_path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current aggregate: for each key, the values written by its latest batch."""
-    read_schema = T.StructType(list(schema.fields) + [T.StructField(_BATCH, T.LongType())])
-    updates = spark.read.schema(read_schema).parquet(out_path)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = F.max_by(F.struct(*values), F.col(_BATCH))
-    final = updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
-    return final.select(*schema.fieldNames())
+    return _latest(_updates(spark, out_path, schema), keys)
 
 
 def _hourly(events: DataFrame):

@@ -10,6 +10,8 @@ lands exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.time import utc_date
 from eventide.operators.common import cluster_for_write, decoded
 from eventide.schemas import LANDED_EVENT, TOPIC_RECORD
+from eventide.session import create_table
 from eventide.sources.topic import TopicSpec, publish
 
 _BATCH = "batch_id"
@@ -80,6 +83,10 @@ def land(
     if strict:
         events = _fail_on_corrupt(events)
 
+    spark = records.sparkSession
+    create_table(spark, _with_batch(LANDED_EVENT.fields), landed_path, ["event_date", _BATCH])
+    create_table(spark, _with_batch(TOPIC_RECORD[c] for c in _QUARANTINE_COLUMNS), quarantine_path, [_BATCH])
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -101,6 +108,10 @@ def land(
     return writer.trigger(**(trigger or DRAIN)).start()
 
 
+def _with_batch(fields: Iterable[T.StructField]) -> T.StructType:
+    return T.StructType([*fields, T.StructField(_BATCH, T.LongType())])
+
+
 def drain(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for a draining query to finish, however long it takes unless a timeout is given; raise its error."""
     if timeout_seconds is None:
@@ -115,17 +126,13 @@ def drain(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
 
 def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
     """The landed events table (one row per valid record)."""
-    schema = T.StructType(
-        [f for f in LANDED_EVENT.fields if f.name != "event_date"]
-        + [LANDED_EVENT["event_date"], T.StructField(_BATCH, T.LongType())]
-    )
+    schema = _with_batch(LANDED_EVENT.fields)
     return spark.read.schema(schema).parquet(landed_path).select(*LANDED_EVENT.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The quarantined records, columns as on the topic."""
-    fields = [TOPIC_RECORD[c] for c in _QUARANTINE_COLUMNS]
-    schema = T.StructType(fields + [T.StructField(_BATCH, T.LongType())])
+    schema = _with_batch(TOPIC_RECORD[c] for c in _QUARANTINE_COLUMNS)
     return spark.read.schema(schema).parquet(quarantine_path).select(*_QUARANTINE_COLUMNS)
 
 

@@ -141,9 +141,28 @@ def split_tables(spark, small_tables, scratch) -> str:
 def test_topic_of_several_files_in_several_batches(spark, small_tables, split_tables, monkeypatch, job):
     one_file = sorted(map(str, job(spark, small_tables).collect()))
     monkeypatch.setattr(subscribe, "__defaults__", (1, 1000))  # one file in each micro-batch
+    monkeypatch.setattr(streaming.aggregates, "MERGE_EVERY", 2)
     assert one_file and sorted(map(str, job(spark, split_tables).collect())) == one_file
 
 
+@pytest.mark.parametrize("job", [ep.land_events, ep.hourly_event_counts, ep.stream_user_day_counts, ep.stream_dedup])
+def test_empty_topic_gives_no_rows(spark, small_tables, scratch, job):
+    ep.topic_records(spark, small_tables).limit(0).write.parquet(f"{scratch}/topic_messages.parquet")
+    assert job(spark, scratch).count() == 0
+
+
+def test_readers_open_only_the_files_since_the_last_merge(spark, small_tables, split_tables, scratch, monkeypatch):
+    monkeypatch.setattr(streaming.aggregates, "MERGE_EVERY", 3)
+    records = subscribe(spark, ep.topic_spec(split_tables), max_files_per_trigger=1)
+    counts = streaming.user_day_counts_stream(streaming.decode_stream(records).where(~F.col("is_corrupt")))
+    keys = ["event_date", "user_id"]
+    streaming.drain(streaming.write_updates(counts, keys, f"{scratch}/updates", f"{scratch}/checkpoint"))
+    updates = streaming.aggregates._updates(spark, f"{scratch}/updates", counts.schema)
+    assert {r["batch_id"] for r in updates.select("batch_id").distinct().collect()} == {2, 3}
+    final = streaming.read_final(spark, f"{scratch}/updates", counts.schema, keys)
+    assert bag(final) == bag(ep.stream_user_day_counts(spark, small_tables))
+
+
 def test_decode_events_modes(spark, tables):
     records = ep.topic_records(spark, tables)
     kept = streaming.decode_events(records, on_error="keep")
