@@ -6,12 +6,14 @@
 3.  Candidates meet by a size-aware rule.  Two similar sets share most shingles, hence at least k
     among the rarest few of each.  Small sets list all pairs (k = 2) of those few; large sets are looked
     up by single shingles (k = 1) in inverted lists, in which small sets near the boundary are entered
-    too.  The boundary is the size that makes all lists together the shortest.
-4.  Candidates that hang together are compared exactly in one task by scanning inverted lists; a
-    cluster that is too large is cut into blocks, and every two blocks meet in a task.
-5.  Linked documents form components.
-
-The tables in between grow with the number of shared shingles, never with the pairs of a group.
+    too.  The boundary is the size at which both kinds of lists together cost least.
+4.  Every document of a list is compared exactly with the list's first one.  Only real links hang
+    documents together, and near copies of a text soon form one component.
+5.  Lists in which several components still meet are scanned for links between those.  There documents
+    carry an outline of 1024 bits that can tell most unlike sets apart but never parts similar ones;
+    the pairs that it leaves are compared exactly.
+
+Tables in between grow with the number of shared shingles, not with the pairs of a group of copies.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
-from eventide.llm.stored import shuffle_width, stored
+from eventide.llm.stored import stored
 from eventide.llm.words import shingles, word_hashes
 
 CHUNK_SHINGLES = 1 << 20
 RANGE_BYTES = 8 << 20  #: of text for each range of shingles
-BLOCK_DOCUMENTS = 2048
+BLOCK_DOCUMENTS = 512  #: of a list that are scanned together
+SCANNED_PER_ROW = 256  #: documents that a scan passes in the time that one row of a list takes
+OUTLINE_BITS = 1024
 _KEY = "S16"
 
 
@@ -40,11 +44,6 @@ def least_overlap(n: np.ndarray) -> np.ndarray:
     return (4 * n + 4) // 5
 
 
-def similar(common: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
-    """Whether sets of n and m shingles, `common` of them shared, are linked."""
-    return 100 * common >= 80 * (n + m - common)
-
-
 def _index(ranges: int):
     """Deal the shingles of a partition's documents to ranges of shingles, in packed chunks."""
 
@@ -52,21 +51,18 @@ def _index(ranges: int):
         chunk = int.from_bytes(hashlib.md5(b"".join(keys) + number.to_bytes(8)).digest()[:8], signed=True)
         flat = np.concatenate(sets)
         row = np.repeat(np.arange(len(sets), dtype="<u4"), [len(s) for s in sets])
-        order = np.argsort(flat)
-        flat, row = flat[order], row[order]
         part = (flat >> np.uint64(32)) % np.uint64(ranges)
-        low = flat.astype("<u4")
         order = np.argsort(part, kind="stable")
-        stops = np.cumsum(np.bincount(part.astype(np.int64), minlength=ranges))
-        low, row = np.split(low[order], stops[:-1]), np.split(row[order], stops[:-1])
-        used = [k for k in range(ranges) if len(low[k])]
+        stops = np.cumsum(np.bincount(part.astype(np.int64), minlength=ranges))[:-1]
+        flat, row = np.split(flat[order], stops), np.split(row[order], stops)
+        used = [k for k in range(ranges) if len(flat[k])]
         sizes = np.array([len(s) for s in sets], "<u4")
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([*used, chunk % ranges], pa.int32()),
                 pa.array([chunk] * (len(used) + 1), pa.int64()),
-                pa.array([*(low[k].tobytes() for k in used), b"".join(keys)], pa.binary()),
-                pa.array([*(row[k].tobytes() for k in used), sizes.tobytes()], pa.binary()),
+                pa.array([*(flat[k].astype("<u8").tobytes() for k in used), b"".join(keys)], pa.binary()),
+                pa.array([*(np.diff(row[k], prepend=row[k][:1] * 0).tobytes() for k in used), sizes.tobytes()], pa.binary()),
                 pa.array([False] * len(used) + [True], pa.bool_()),
             ],
             ["range", "chunk", "shingles", "rows", "documents"],
@@ -94,19 +90,20 @@ def _shared(group: pa.Table) -> pa.Table:
     """Of one range, the shingles that several documents have, with how many, back by chunk."""
     own = group.filter(group["documents"])
     rest = group.filter(pa.compute.invert(group["documents"]))
-    low = [np.frombuffer(b, "<u4") for b in rest["shingles"].to_pylist()]
-    flat = np.concatenate([*low, np.zeros(0, "<u4")])
+    parts = [np.frombuffer(b, "<u8") for b in rest["shingles"].to_pylist()]
+    flat = np.concatenate([*parts, np.zeros(0, "<u8")])
     order = np.argsort(flat, kind="stable")
     ordered = flat[order]
     begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(flat) else np.zeros(0, np.int64)
+    sizes = np.diff(begins, append=len(flat))
     count = np.zeros(len(flat), "<u4")
-    count[order] = np.repeat(np.diff(begins, append=len(flat)), np.diff(begins, append=len(flat)))
-    place = np.uint64(group["range"][0].as_py()) << np.uint64(32) if len(group) else np.uint64(0)
+    count[order] = np.repeat(sizes, sizes)
     columns: list[list] = [[], [], []]
-    for part, rows, n in zip(low, rest["rows"].to_pylist(), np.split(count, np.cumsum([len(p) for p in low])[:-1]) if low else []):
+    counts = np.split(count, np.cumsum([len(p) for p in parts])[:-1]) if parts else []
+    for part, steps, n in zip(parts, rest["rows"].to_pylist(), counts):
         several = n > 1
-        columns[0].append((part[several].astype("<u8") | place).tobytes())
-        columns[1].append(np.frombuffer(rows, "<u4")[several].tobytes())
+        columns[0].append(part[several].tobytes())
+        columns[1].append(np.cumsum(np.frombuffer(steps, "<u4"), dtype="<u4")[several].tobytes())
         columns[2].append(n[several].tobytes())
     return pa.table(
         {
@@ -118,7 +115,23 @@ def _shared(group: pa.Table) -> pa.Table:
     )
 
 
-_SETS = "key binary, n long, shared binary, singles int, pairs long, scanned long"
+_SETS = "key binary, n long, shared array<long>, outline binary, singles int, pairs long, scanned long"
+
+
+def outlines(shared: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """OUTLINE_BITS for each row's shingles: whether an even or odd number of them falls on each bit.
+
+    Every shingle that only one of two sets has changes one bit, so outlines differ in at most as many bits
+    as there are such shingles.
+    """
+    bits = np.zeros((rows, OUTLINE_BITS // 8), np.uint8)
+    for start in range(0, rows, 4096):
+        mine = slice(*np.searchsorted(row, [start, start + 4096]))
+        n = min(4096, rows - start)
+        place = (row[mine].astype(np.int64) - start) * OUTLINE_BITS + (shared[mine] % np.uint64(OUTLINE_BITS)).astype(np.int64)
+        odd = np.bincount(place, minlength=n * OUTLINE_BITS).astype(np.uint8) & 1
+        bits[start : start + n] = np.packbits(odd.reshape(n, OUTLINE_BITS), axis=1)
+    return bits
 
 
 def _assemble(group: pa.Table) -> pa.Table:
@@ -138,29 +151,38 @@ def _assemble(group: pa.Table) -> pa.Table:
         for name, kind in (("shingles", "<u8"), ("rows", "<u4"), ("counts", "<u4"))
     )
     order = np.lexsort((shared, count, row))
-    stops = np.cumsum(np.bincount(row, minlength=len(keys)))[:-1]
-    shared, count = np.split(shared[order], stops), np.split(count[order].astype(np.int64), stops)
-    alone = sizes - [len(s) for s in shared]
-    first = np.maximum(sizes - least_overlap(sizes) + 1 - alone, 0)
-    first = np.minimum(first, [len(s) for s in shared])
-    second = np.minimum(np.where(first > 0, first + 1, 0), [len(s) for s in shared])
+    shared, row, count = shared[order], row[order], count[order].astype(np.int64)
+    several = np.bincount(row, minlength=len(keys))
+    begins = np.cumsum(several) - several
+    first = np.clip(sizes - least_overlap(sizes) + 1 - (sizes - several), 0, several)
+    second = np.minimum(np.where(first > 0, first + 1, 0), several)
+    total = np.concatenate([[0], np.cumsum(count)])
+    met = np.repeat(first > 0, several)  # the others can't be similar to anything
+    offsets = np.concatenate([[0], np.cumsum(np.where(first > 0, several, 0))])
     return pa.table(
         {
             "key": pa.array([k.ljust(16, b"\0") for k in keys.tolist()], pa.binary()),
             "n": pa.array(sizes),
-            "shared": pa.array([s.tobytes() if f else None for s, f in zip(shared, first)], pa.binary()),
+            "shared": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shared[met].view("<i8"))),
+            "outline": pa.array([b.tobytes() for b in outlines(shared, row, len(keys))], pa.binary(), mask=first == 0),
             "singles": pa.array(first, pa.int32()),
             "pairs": pa.array(second * (second - 1) // 2),
-            "scanned": pa.array([int(c[:f].sum()) for c, f in zip(count, first)], pa.int64()),
+            "scanned": pa.array(total[begins + first] - total[begins]),
         }
     )
 
 
 def boundary(sets: DataFrame) -> int:
-    """The largest set size that is cheaper to enter by pairs than by single shingles."""
+    """The largest set size that is cheaper to enter by pairs than by single shingles.
+
+    An entry costs a row of a table.  Single shingles are less telling than pairs, so the lists that a
+    document is entered in cost the scan of their documents too.
+    """
     level = F.ceil(4 * F.log2(F.greatest("n", F.lit(1)))).cast("int")
     costs = sets.where("singles > 0").groupBy(level.alias("level")).agg(
-        F.max("n").alias("n"), F.sum("pairs").alias("pairs"), F.sum(F.col("singles") + F.col("scanned")).alias("singles")
+        F.max("n").alias("n"),
+        F.sum("pairs").alias("pairs"),
+        F.sum(F.col("singles") + F.col("scanned") / SCANNED_PER_ROW).alias("singles"),
     )
     best, total, size = 0, 0, 0
     for row in sorted(costs.collect(), key=lambda r: r["level"]):  # one row for each quarter of a power of two
@@ -176,13 +198,14 @@ def _lists(largest_small: int):
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries, keys = [], []
-            for key, n, shared, singles in zip(*(batch[c].to_pylist() for c in ("key", "n", "shared", "singles"))):
-                rarest = np.frombuffer(shared, "<u8")
+            flat, bounds = batch["shared"].flatten().to_numpy().view("<u8"), batch["shared"].offsets.to_numpy()
+            bounds = bounds - bounds[0]
+            for k, (key, n, singles) in enumerate(zip(*(batch[c].to_pylist() for c in ("key", "n", "singles")))):
+                rarest = flat[bounds[k] : min(bounds[k + 1], bounds[k] + singles + 1)]
                 own = []
-                if n <= largest_small:
-                    few = rarest[: singles + 1] if n > 1 else rarest[:0]
-                    a, b = np.triu_indices(len(few), 1)
-                    low, high = np.minimum(few[a], few[b]), np.maximum(few[a], few[b])
+                if n <= largest_small and n > 1:
+                    a, b = np.triu_indices(len(rarest), 1)
+                    low, high = np.minimum(rarest[a], rarest[b]), np.maximum(rarest[a], rarest[b])
                     own.append((low * np.uint64(0x9E3779B97F4A7C15)) ^ (high + np.uint64(0x632BE59BD9B4E019)))
                 if n > largest_small or n == 1 or 5 * n >= 4 * largest_small:
                     own.append(rarest[:singles])
@@ -195,48 +218,62 @@ def _lists(largest_small: int):
     return enter
 
 
-def _compare(group: pa.Table) -> pa.Table:
-    """Links between the documents of a group, as many as hold each set of linked ones together."""
-    keys, sizes = group["key"].to_pylist(), np.asarray(group["n"].combine_chunks(), np.int64)
-    sets = [np.frombuffer(s, "<u8") for s in group["shared"].to_pylist()]
-    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    order = np.argsort(flat, kind="stable")
-    lists = np.split(owner[order], np.cumsum(np.bincount(flat))[:-1])
-    root = list(range(len(sets)))
-
-    def top(k: int) -> int:
-        while root[k] != k:
-            root[k] = root[root[k]]
-            k = root[k]
-        return k
-
-    for k, codes in enumerate(np.split(flat, np.cumsum([len(s) for s in sets])[:-1])):
-        common = np.bincount(np.concatenate([lists[c] for c in codes]), minlength=len(sets))
-        for other in np.flatnonzero(similar(common, sizes[k], sizes) & (common > 0)).tolist():
-            if other != k:
-                root[top(max(k, other))] = top(min(k, other))
-    linked = [(keys[k], keys[top(k)]) for k in range(len(keys)) if top(k) != k]
-    return pa.table({"a": pa.array([a for a, _ in linked], pa.binary()), "b": pa.array([b for _, b in linked], pa.binary())})
-
-
-def _links(sets: DataFrame, width: int) -> DataFrame:
-    """Links (a, b) between keys of `sets`."""
-    shared = sets.where("singles > 0").select("key", "n", "shared", "singles")
-    lists = stored(shared.mapInArrow(_lists(boundary(sets)), "entry long, key binary"), "lists")
-    heads = stored(lists.groupBy("entry").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b <> last"), "heads")
-    clusters = components(lists.join(heads, "entry").select(F.col("key").alias("a"), "b"))
-    blocks = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    # Small clusters share tasks; the blocks of a large one meet two by two.
-    groups = max(width, clusters.count() // BLOCK_DOCUMENTS)
+def _similar(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """Those of `pairs` (a, b) whose sets are linked."""
+    one = sets.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("of_a"))
+    other = sets.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("of_b"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    linked = 100 * common >= 80 * (F.col("n_a") + F.col("n_b") - common)
+    return stored(pairs.join(one, "a").join(other, "b").where(linked).select("a", "b"), name)
+
+
+def _scan(group: pa.Table) -> pa.Table:
+    """Pairs (a, b) of one list, from different components, that their sizes and outlines don't tell apart."""
+    group = group.sort_by("entry")
+    entry, n, alone = (group[c].to_numpy() for c in ("entry", "n", "alone"))
+    root = group["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+    outline = np.frombuffer(b"".join(group["outline"].to_pylist()), "<u8").reshape(len(group), -1)
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    begins = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
+    for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(entry)]):
+        mine = slice(begin, end)
+        apart = np.add.outer(alone[mine], alone[mine])
+        for word in outline[mine].T:
+            apart += np.bitwise_count(np.bitwise_xor.outer(word, word))
+        # Sets of n and m shingles are linked when at most (n + m) / 9 of those belong to one of them only.
+        near = (9 * apart <= np.add.outer(n[mine], n[mine])) & (root[mine][:, None] < root[mine])
+        a, b = np.nonzero(near)
+        left.append(a + begin)
+        right.append(b + begin)
+    key = group["key"].combine_chunks()
+    met = pa.table({"a": key.take(pa.array(np.concatenate(left))), "b": key.take(pa.array(np.concatenate(right)))})
+    return met.group_by(["a", "b"]).aggregate([])
+
+
+def _links(sets: DataFrame) -> DataFrame:
+    """The component (node, root) of every key of `sets` that is linked with another."""
+    met = sets.where("singles > 0")
+    lists = stored(met.select("key", "n", "shared", "singles").mapInArrow(_lists(boundary(sets)), "entry long, key binary"), "lists")
+    heads = lists.groupBy("entry").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b <> last").drop("last")
+    pairs = lists.join(heads, "entry").where("key <> b").select(F.col("key").alias("a"), "b").distinct()
+    roots = components(_similar(pairs, met, "links"))
+
+    known = lists.join(roots, F.col("key") == F.col("node"), "left").select("entry", "key", F.coalesce("root", "key").alias("root"))
+    known = stored(known, "lists-of-components")
+    blocks = F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int")
+    mixed = known.groupBy("entry").agg(F.min("root").alias("one"), F.max("root").alias("other"), blocks.alias("blocks"))
+    mixed = stored(mixed.where("one <> other").select("entry", "blocks"), "mixed-lists")
+    # Short lists share tasks; a long one is cut into blocks, which meet two by two.
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, block), F.greatest(k, block)))
-    task = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("root"), F.lit(groups)))).otherwise(
-        F.transform(meetings, lambda meeting: F.xxhash64("root", meeting))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != block)
+    groups = mixed.count() // 64 + 1
+    task = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("entry"), F.lit(groups)))).otherwise(
+        F.transform(others, lambda k: F.xxhash64("entry", F.least(k, block), F.greatest(k, block)))
     )
-    placed = clusters.join(stored(blocks, "blocks"), "root").select(F.col("node").alias("key"), "root", "blocks")
-    dealt = placed.join(shared, "key").select("key", "n", "shared", F.explode(task).alias("task"))
-    return components(dealt.groupBy("task").applyInArrow(_compare, "a binary, b binary"))
+    outlined = met.select("key", "n", (F.col("n") - F.size("shared")).alias("alone"), "outline")
+    dealt = known.join(mixed, "entry").join(outlined, "key").select("entry", "key", "root", "n", "alone", "outline", F.explode(task).alias("task"))
+    further = _similar(dealt.groupBy("task").applyInArrow(_scan, "a binary, b binary").distinct(), met, "further-links")
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -247,7 +284,6 @@ def link_documents(docs: DataFrame) -> DataFrame:
     text of fewer than five words is one shingle.  Texts without words, and null ones, are linked with
     nothing.  Null ids count as larger than all others.
     """
-    width = shuffle_width(docs)
     texts = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
     copies = stored(
         texts.groupBy("key")
@@ -264,7 +300,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     indexed = single.mapInArrow(_index(ranges), "range int, chunk long, shingles binary, rows binary, documents boolean")
     shared = indexed.groupBy("range").applyInArrow(_shared, "chunk long, shingles binary, rows binary, counts binary")
     sets = stored(shared.groupBy("chunk").applyInArrow(_assemble, _SETS), "shingle-sets")
-    roots = _links(sets, width).withColumnRenamed("node", "key")
+    roots = _links(sets).withColumnRenamed("node", "key")
     known = copies.select("key", "first").join(sets.select("key", "n").distinct(), "key").join(roots, "key", "left")
     known = stored(known.select("key", "first", "n", F.coalesce("root", "key").alias("root")), "linked-texts")
     lowest = known.groupBy("root").agg(F.min("first").alias("component_id"))
