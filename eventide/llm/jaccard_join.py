@@ -10,8 +10,8 @@
 4.  Every document of a list is compared exactly with the list's first one.  Only real links hang
     documents together, and near copies of a text soon form one component.
 5.  Lists in which several components still meet are scanned for links between those.  There documents
-    carry an outline of 1024 bits that can tell most unlike sets apart but never parts similar ones;
-    the pairs that it leaves are compared exactly.
+    carry an outline of 1024 bits that tells most unlike sets apart but never parts similar ones.  What
+    it leaves together is compared exactly, in one task or, when it is large, block by block.
 
 Tables in between grow with the number of shared shingles, not with the pairs of a group of copies.
 """
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import components
@@ -33,7 +33,7 @@ from eventide.llm.words import shingles, word_hashes
 
 CHUNK_SHINGLES = 1 << 20
 RANGE_BYTES = 8 << 20  #: of text for each range of shingles
-BLOCK_DOCUMENTS = 512  #: of a list that are scanned together
+BLOCK_DOCUMENTS = 256  #: that are compared with each other, or with those of another block, in one task
 SCANNED_PER_ROW = 256  #: documents that a scan passes in the time that one row of a list takes
 OUTLINE_BITS = 1024
 _KEY = "S16"
@@ -69,19 +69,21 @@ def _index(ranges: int):
         )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sets, size, number = [], [], 0, TaskContext.get().partitionId() << 32
+        keys, sets, size, number = {}, [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             names = batch["key"].to_pylist()
             for first, words, at, _ in word_hashes(batch["text"], fold_case=True):
                 for k in range(len(at) - 1):
-                    keys.append(names[first + k])
+                    if names[first + k] in keys:
+                        continue
+                    keys[names[first + k]] = None
                     sets.append(np.unique(shingles(words[at[k] : at[k + 1]])))
                     size += len(sets[-1])
                 if size >= CHUNK_SHINGLES:
-                    yield rows(keys, sets, number)
-                    keys, sets, size, number = [], [], 0, number + 1
+                    yield rows(list(keys), sets, number)
+                    keys, sets, size, number = {}, [], 0, number + 1
         if keys:
-            yield rows(keys, sets, number)
+            yield rows(list(keys), sets, number)
 
     return index
 
@@ -115,6 +117,7 @@ def _shared(group: pa.Table) -> pa.Table:
     )
 
 
+_FOUND = "key binary, chunk long, n long, shared array<long>, counts array<int>"
 _SETS = "key binary, n long, shared array<long>, outline binary, singles int, pairs long, scanned long"
 
 
@@ -134,12 +137,12 @@ def outlines(shared: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return bits
 
 
-def _assemble(group: pa.Table) -> pa.Table:
-    """Of one chunk, every document with its shared shingles, rarest first.
+def _lists_of(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat))
 
-    singles is how many of them are among the rarest that a similar set must meet; pairs and scanned are
-    the lengths of both kinds of lists that the document could be entered in.
-    """
+
+def _assemble(group: pa.Table) -> pa.Table:
+    """Of one chunk, every document with its shared shingles, if they are enough for a similar set to exist."""
     own = group.filter(pa.compute.is_null(group["counts"]))
     if len(own) != 1:
         raise RuntimeError("the documents of a chunk of shingles are missing: a part of the index was computed anew")
@@ -150,26 +153,53 @@ def _assemble(group: pa.Table) -> pa.Table:
         np.concatenate([*(np.frombuffer(b, kind) for b in rest[name].to_pylist()), np.zeros(0, kind)])
         for name, kind in (("shingles", "<u8"), ("rows", "<u4"), ("counts", "<u4"))
     )
-    order = np.lexsort((shared, count, row))
-    shared, row, count = shared[order], row[order], count[order].astype(np.int64)
     several = np.bincount(row, minlength=len(keys))
-    begins = np.cumsum(several) - several
-    first = np.clip(sizes - least_overlap(sizes) + 1 - (sizes - several), 0, several)
-    second = np.minimum(np.where(first > 0, first + 1, 0), several)
-    total = np.concatenate([[0], np.cumsum(count)])
-    met = np.repeat(first > 0, several)  # the others can't be similar to anything
-    offsets = np.concatenate([[0], np.cumsum(np.where(first > 0, several, 0))])
+    enough = several >= np.maximum(least_overlap(sizes), 1)
+    met = enough[row]
+    shared, row, count = shared[met], row[met], count[met]
+    order = np.argsort(row, kind="stable")
+    several = np.where(enough, several, 0)
     return pa.table(
         {
             "key": pa.array([k.ljust(16, b"\0") for k in keys.tolist()], pa.binary()),
+            "chunk": pa.array([group["chunk"][0].as_py()] * len(keys), pa.int64()),
             "n": pa.array(sizes),
-            "shared": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shared[met].view("<i8"))),
-            "outline": pa.array([b.tobytes() for b in outlines(shared, row, len(keys))], pa.binary(), mask=first == 0),
+            "shared": _lists_of(shared[order].view("<i8"), several),
+            "counts": _lists_of(count[order].view("<i4"), several),
+        }
+    )
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Order each document's shared shingles, rarest first, without those that only its `copies` have.
+
+    singles is how many of them are among the rarest that a similar set must meet; pairs and scanned are
+    the lengths of both kinds of lists that the document could be entered in.
+    """
+    for batch in batches:
+        sizes, copies = batch["n"].to_numpy(), batch["copies"].to_numpy()
+        shared, count = batch["shared"].flatten().to_numpy(), batch["counts"].flatten().to_numpy().astype(np.int64)
+        row = np.repeat(np.arange(len(sizes)), np.diff(batch["shared"].offsets.to_numpy()))
+        others = count > copies[row]
+        shared, count, row = shared[others], count[others], row[others]
+        order = np.lexsort((shared, count, row))
+        shared, count, row = shared[order], count[order], row[order]
+        several = np.bincount(row, minlength=len(sizes))
+        begins = np.cumsum(several) - several
+        first = np.clip(several - least_overlap(sizes) + 1, 0, several) * (sizes > 0)
+        second = np.minimum(np.where(first > 0, first + 1, 0), several)
+        total = np.concatenate([[0], np.cumsum(count)])
+        met = first[row] > 0
+        columns = {
+            "key": batch["key"],
+            "n": batch["n"],
+            "shared": _lists_of(shared[met], np.where(first > 0, several, 0)),
+            "outline": pa.array([b.tobytes() for b in outlines(shared.view("<u8"), row, len(sizes))], pa.binary()),
             "singles": pa.array(first, pa.int32()),
             "pairs": pa.array(second * (second - 1) // 2),
             "scanned": pa.array(total[begins + first] - total[begins]),
         }
-    )
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def boundary(sets: DataFrame) -> int:
@@ -228,12 +258,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
 
 
 def _scan(group: pa.Table) -> pa.Table:
-    """Pairs (a, b) of one list, from different components, that their sizes and outlines don't tell apart."""
+    """Documents of one list and of different components whose sizes and outlines don't tell them apart.
+
+    Returns links (a, b) that hold together what belongs together: no more than there are documents.
+    """
     group = group.sort_by("entry")
     entry, n, alone = (group[c].to_numpy() for c in ("entry", "n", "alone"))
     root = group["root"].combine_chunks().dictionary_encode().indices.to_numpy()
     outline = np.frombuffer(b"".join(group["outline"].to_pylist()), "<u8").reshape(len(group), -1)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    head = np.arange(len(entry))
     begins = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
     for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(entry)]):
         mine = slice(begin, end)
@@ -241,13 +274,42 @@ def _scan(group: pa.Table) -> pa.Table:
         for word in outline[mine].T:
             apart += np.bitwise_count(np.bitwise_xor.outer(word, word))
         # Sets of n and m shingles are linked when at most (n + m) / 9 of those belong to one of them only.
-        near = (9 * apart <= np.add.outer(n[mine], n[mine])) & (root[mine][:, None] < root[mine])
-        a, b = np.nonzero(near)
-        left.append(a + begin)
-        right.append(b + begin)
-    key = group["key"].combine_chunks()
-    met = pa.table({"a": key.take(pa.array(np.concatenate(left))), "b": key.take(pa.array(np.concatenate(right)))})
-    return met.group_by(["a", "b"]).aggregate([])
+        near = (9 * apart <= np.add.outer(n[mine], n[mine])) & (root[mine][:, None] != root[mine])
+        if near.any():
+            np.fill_diagonal(near, True)
+            lowest, before = head[mine], None
+            while before is None or (lowest != before).any():
+                before, lowest = lowest, np.where(near, lowest, end).min(axis=1)
+            head[mine] = lowest
+    linked, key = np.flatnonzero(head != np.arange(len(head))), group["key"].combine_chunks()
+    return pa.table({"a": key.take(pa.array(linked)), "b": key.take(pa.array(head[linked]))})
+
+
+def _compare(group: pa.Table) -> pa.Table:
+    """Links between the documents of a group, as many as hold each set of linked ones together."""
+    sizes, key = group["n"].to_numpy(), group["key"].combine_chunks()
+    sets = group["shared"].combine_chunks()
+    several = np.diff(sets.offsets.to_numpy())
+    _, flat = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(flat, kind="stable")
+    lists = np.split(np.repeat(np.arange(len(sizes)), several)[order], np.cumsum(np.bincount(flat))[:-1])
+    root = np.arange(len(sizes))
+    for k, codes in enumerate(np.split(flat, np.cumsum(several)[:-1])):
+        common = np.bincount(np.concatenate([lists[c] for c in codes]), minlength=len(sizes))
+        linked = root[(100 * common >= 80 * (sizes[k] + sizes - common)) & (common > 0)]
+        if (linked != root[k]).any():
+            root[np.isin(root, linked)] = linked.min()
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    return pa.table({"a": key.take(pa.array(linked)), "b": key.take(pa.array(root[linked]))})
+
+
+def _blocks(name: str, groups: int) -> Column:
+    """Tasks of a row of group `name`: small groups share tasks, the `blocks` of a large one meet two by two."""
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != block)
+    return F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64(name), F.lit(groups)))).otherwise(
+        F.transform(others, lambda k: F.xxhash64(name, F.least(k, block), F.greatest(k, block)))
+    )
 
 
 def _links(sets: DataFrame) -> DataFrame:
@@ -263,16 +325,15 @@ def _links(sets: DataFrame) -> DataFrame:
     blocks = F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int")
     mixed = known.groupBy("entry").agg(F.min("root").alias("one"), F.max("root").alias("other"), blocks.alias("blocks"))
     mixed = stored(mixed.where("one <> other").select("entry", "blocks"), "mixed-lists")
-    # Short lists share tasks; a long one is cut into blocks, which meet two by two.
-    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != block)
-    groups = mixed.count() // 64 + 1
-    task = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("entry"), F.lit(groups)))).otherwise(
-        F.transform(others, lambda k: F.xxhash64("entry", F.least(k, block), F.greatest(k, block)))
-    )
     outlined = met.select("key", "n", (F.col("n") - F.size("shared")).alias("alone"), "outline")
-    dealt = known.join(mixed, "entry").join(outlined, "key").select("entry", "key", "root", "n", "alone", "outline", F.explode(task).alias("task"))
-    further = _similar(dealt.groupBy("task").applyInArrow(_scan, "a binary, b binary").distinct(), met, "further-links")
+    dealt = known.join(mixed, "entry").join(outlined, "key").select(
+        "entry", "key", "root", "n", "alone", "outline", F.explode(_blocks("entry", mixed.count() // 64 + 1)).alias("task")
+    )
+    near = components(dealt.groupBy("task").applyInArrow(_scan, "a binary, b binary")).select(F.col("node").alias("key"), "root")
+    sizes = near.groupBy("root").agg(blocks.alias("blocks"))
+    tasks = F.explode(_blocks("root", near.count() // BLOCK_DOCUMENTS + 1)).alias("task")
+    together = near.join(sizes, "root").join(met.select("key", "n", "shared"), "key").select("key", "n", "shared", tasks)
+    further = together.groupBy("task").applyInArrow(_compare, "a binary, b binary")
     return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
 
 
@@ -287,21 +348,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
     copies = stored(
         texts.groupBy("key")
-        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("bytes")),
+        .agg(F.min("doc_id").alias("first"), F.max(F.octet_length("text")).alias("bytes")),
         "distinct-texts",
     )
     ranges = max(256, int((copies.agg(F.sum("bytes")).first()[0] or 0) / RANGE_BYTES))
-    several = stored(copies.where("copies > 1").select(F.col("key").alias("copied"), "first"), "copied-texts")
-    single = (
-        texts.join(several, F.col("key") == F.col("copied"), "left")
-        .where(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first")))
-        .select("key", "text")
-    )
-    indexed = single.mapInArrow(_index(ranges), "range int, chunk long, shingles binary, rows binary, documents boolean")
+    indexed = texts.select("key", "text").mapInArrow(_index(ranges), "range int, chunk long, shingles binary, rows binary, documents boolean")
     shared = indexed.groupBy("range").applyInArrow(_shared, "chunk long, shingles binary, rows binary, counts binary")
-    sets = stored(shared.groupBy("chunk").applyInArrow(_assemble, _SETS), "shingle-sets")
+    found = stored(shared.groupBy("chunk").applyInArrow(_assemble, _FOUND), "shared-shingles")
+    # A text that lies in several chunks was counted in each of them, and is taken from one.
+    copied = found.groupBy("key").agg(F.count("*").alias("copies"), F.min("chunk").alias("one")).where("copies > 1")
+    once = found.join(stored(copied, "copied-texts"), "key", "left").where("one is null or one = chunk")
+    sets = once.select("key", "n", "shared", "counts", F.coalesce("copies", F.lit(1)).alias("copies")).mapInArrow(_weigh, _SETS)
+    sets = stored(sets, "shingle-sets")
     roots = _links(sets).withColumnRenamed("node", "key")
-    known = copies.select("key", "first").join(sets.select("key", "n").distinct(), "key").join(roots, "key", "left")
+    known = copies.select("key", "first").join(sets.select("key", "n"), "key").join(roots, "key", "left")
     known = stored(known.select("key", "first", "n", F.coalesce("root", "key").alias("root")), "linked-texts")
     lowest = known.groupBy("root").agg(F.min("first").alias("component_id"))
     nodes = stored(known.join(lowest, "root").select("key", F.col("n").alias("n_shingles"), "component_id"), "components")
