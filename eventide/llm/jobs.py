@@ -1,7 +1,7 @@
 """Corpus jobs: each takes a session and the folder of the corpus tables and returns its result.
 
-The folder holds `documents` (doc_id, text, lang, source), `pages` (page_id, url, html) and `labels`
-(doc_id, quality, toxic).  Vocabulary files lie in the folder that TOKENIZER_DIR names, unless one is
+The folder holds `documents` (doc_id, text, lang, source), `pages` (page_id, url, html), `labels`
+(doc_id, quality, toxic) and `benchmark` (item_id, text).  Vocabulary files lie in the folder that TOKENIZER_DIR names, unless one is
 given.
 """
 
@@ -18,7 +18,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventide.llm import host_quality, jaccard_join, language_mix, packing, positive_unlabelled, simhash, token_files, warc, word_bpe
+from eventide.llm import (
+    host_quality,
+    jaccard_join,
+    language_mix,
+    lexical_search,
+    packing,
+    positive_unlabelled,
+    resampling,
+    simhash,
+    token_counts,
+    token_files,
+    warc,
+    word_bpe,
+)
 from eventide.llm.byte_bpe import broadcast_model, encoder
 from eventide.llm.neighbours import in_order
 
@@ -27,6 +40,7 @@ SEQUENCE_TOKENS = 1024
 TRAINING_DOCUMENTS = 8000  #: confirmed examples, and unlabelled documents, that a classifier learns from
 TOXIC_SCORE = 0.5
 GOOD_SCORE = 0.7
+TOKEN_LIMIT = 4096
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -206,3 +220,19 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def link_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard_join.link_documents(table(spark, folder, "documents"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where test material has leaked in."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, favouring those whose word runs resemble the benchmark's."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def count_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than TOKEN_LIMIT tokens."""
+    counted = token_counts.count_tokens(table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model", tokenizers))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
