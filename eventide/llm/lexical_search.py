@@ -62,6 +62,11 @@ class Results:
             self.least = max(1, int(self.scores[-1]))
 
 
+def _spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class Shard:
     """Some documents with the impacts of all query terms, and blocks of their posting lists."""
 
@@ -74,6 +79,9 @@ class Shard:
         self.sketch = np.zeros((len(ids), SKETCH), np.float32)  # similar documents have similar sketches
         for k in range(SKETCH):
             self.sketch[:, k] = np.bincount(row, signs[term, k], len(ids))
+        self.term, self.impact = term, impact.astype(np.int32)  # by document
+        self.size = np.bincount(row, minlength=len(ids))
+        self.start = np.cumsum(self.size) - self.size
         order = np.argsort(term, kind="stable")
         self.postings = np.split(row[order], np.cumsum(np.bincount(term, minlength=width))[:-1])
         self.kept: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
@@ -86,8 +94,12 @@ class Shard:
             nearest = np.argmax(self.sketch[members] @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
             order = np.argsort(nearest, kind="stable")
             members, nearest = members[order], nearest[order]
-            begins = np.flatnonzero(np.concatenate([[True], nearest[1:] != nearest[:-1]]))
-            self.kept[term] = members, begins, np.maximum.reduceat(self.impacts[members], begins, axis=0)
+            first = np.concatenate([[True], nearest[1:] != nearest[:-1]])
+            summaries = np.zeros((int(first.sum()), self.impacts.shape[1]), np.int32)
+            own = _spans(self.start[members], self.size[members])
+            block = np.repeat(np.cumsum(first) - 1, self.size[members])
+            np.maximum.at(summaries.reshape(-1), block * summaries.shape[1] + self.term[own], self.impact[own])
+            self.kept[term] = members, np.flatnonzero(first), summaries
         return self.kept[term]
 
     def search(self, query: Query, results: Results) -> None:
@@ -106,7 +118,7 @@ class Shard:
             while len(waiting) and bounds[waiting[0]] >= results.least:
                 now, waiting, at_once = waiting[:at_once], waiting[at_once:], 2 * at_once
                 now = now[bounds[now] >= results.least]
-                found = members[np.repeat(begins[now] - np.cumsum(size[now]) + size[now], size[now]) + np.arange(size[now].sum())]
+                found = members[_spans(begins[now], size[now])]
                 found = found[~seen[found]]
                 seen[found] = True
                 scores = (self.impacts[found[:, None], query.columns] * query.weights).sum(axis=1)
