@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
-The folder holds one Parquet dataset per table (``bronze_events``,
+The folder holds one Parquet dataset per table (``bronze_events``, ``bronze_appends``,
 ``topic_messages``, ``consumer_commits``, ``dag_runs``).  Every function reads
 whole tables, runs one job of the library over them and returns the job's
 result as a DataFrame; jobs that write (silver days, landed events,
@@ -128,6 +128,30 @@ def day_totals(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> Data
     return ops.day_totals(bronze(spark, tables), day)
 
 
+def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Of the users first seen in a week, how many come back in each later week."""
+    return ops.cohort_retention(bronze(spark, tables))
+
+
+def purchase_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases per day and traffic source of the last click that the user made before them."""
+    return ops.purchase_attribution(bronze(spark, tables))
+
+
+def silver_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Days whose silver totals are stale since rows were added to their folder after the last rollup."""
+    added = read_table(spark, table_path(tables, "bronze_appends"), BRONZE)
+    runs = read_dag_runs(spark, table_path(tables, "dag_runs"))
+    return ops.silver_drift(bronze(spark, tables).unionByName(added), runs)
+
+
+def curate_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean event table: every trusted event once, on the day it happened; the rest is quarantined."""
+    run = run_folder(spark, "curated")
+    plans.curate_events(bronze(spark, tables), f"{run}/events", f"{run}/quarantine")
+    return plans.read_curated(spark, f"{run}/events")
+
+
 # --- bronze folders -------------------------------------------------------
 
 
@@ -298,6 +322,11 @@ def consumer_throughput(spark: SparkSession, tables: str) -> DataFrame:
     return ops.consumer_throughput(read_commits(spark, table_path(tables, "consumer_commits")))
 
 
+def consume_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """How long records waited until each group had committed past them, per day of sending."""
+    return ops.consume_delay(read_commits(spark, table_path(tables, "consumer_commits")), topic_records(spark, tables))
+
+
 def stream_bronze_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC event day: bronze rows and users beside valid topic events and users."""
     return ops.stream_bronze_reconcile(bronze(spark, tables), topic_records(spark, tables))
@@ -328,6 +357,16 @@ def consume_events(spark: SparkSession, tables: str) -> DataFrame:
     return land_events(spark, tables).drop("event_date")
 
 
+def latest_user_event(spark: SparkSession, tables: str) -> DataFrame:
+    """The lookup table of every user's latest event, after the stream has been drained into it."""
+    run = run_folder(spark, "latest")
+    query = streaming.keep_latest(
+        subscribe(spark, topic_spec(tables)), f"{run}/users", f"{run}/quarantine", f"{run}/checkpoint"
+    )
+    streaming.drain(query)
+    return streaming.read_latest(spark, f"{run}/users")
+
+
 def replay_topic(spark: SparkSession, tables: str) -> DataFrame:
     """A second group, with its own new checkpoint, rereads the topic another group has consumed."""
     run = run_folder(spark, "consumer")

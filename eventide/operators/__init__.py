@@ -41,13 +41,19 @@ from eventide.operators.topic_stats import (
     redelivered_payloads,
     topic_hourly_volume,
 )
+from eventide.operators.attribution import purchase_attribution
+from eventide.operators.delays import consume_delay
+from eventide.operators.drift import silver_drift
+from eventide.operators.retention import cohort_retention
 
 __all__ = [
     "amount_quantiles",
     "approx_daily_users",
     "bronze_duplicates",
     "bronze_quality_daily",
+    "cohort_retention",
     "commit_rewinds",
+    "consume_delay",
     "consumer_lag",
     "consumer_throughput",
     "corrupt_rate_daily",
@@ -67,12 +73,14 @@ __all__ = [
     "latest_commits",
     "missing_days",
     "partition_offsets",
+    "purchase_attribution",
     "redelivered_payloads",
     "restart_positions",
     "resume_backlog",
     "rollup_days",
     "run_history",
     "sessionize",
+    "silver_drift",
     "stream_bronze_reconcile",
     "sum_by_user",
     "to_envelope",

@@ -16,20 +16,32 @@ from eventide.plans.silver import (
     write_silver_day,
     write_silver_days,
 )
+from eventide.plans.curation import curate_events, read_curated, read_refused
+from eventide.plans.erasure import erase_users, read_bronze_days, write_bronze_days
+from eventide.plans.folders import read_silver_folders, rollup_folders, write_day_folders
 
 __all__ = [
     "backfill_rollup",
+    "curate_events",
     "daily_rollup",
+    "erase_users",
     "merge_into_silver",
     "merged_days",
     "publish_events",
     "quarantine_corrupt",
+    "read_bronze_days",
+    "read_curated",
     "read_quarantined",
+    "read_refused",
     "read_silver",
+    "read_silver_folders",
+    "rollup_folders",
     "rollup_range",
     "rollup_through",
     "scheduled_day",
     "scheduled_rollup",
+    "write_bronze_days",
+    "write_day_folders",
     "write_silver_day",
     "write_silver_days",
 ]

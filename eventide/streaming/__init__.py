@@ -22,6 +22,7 @@ from eventide.streaming.consumer import (
     strict_decode,
 )
 from eventide.streaming.dedup import first_deliveries_stream
+from eventide.streaming.latest import keep_latest, read_latest
 
 __all__ = [
     "approx_hourly_users_stream",
@@ -33,10 +34,12 @@ __all__ = [
     "first_deliveries_stream",
     "group_paths",
     "hourly_event_counts_stream",
+    "keep_latest",
     "land",
     "publish_stream",
     "read_final",
     "read_landed",
+    "read_latest",
     "read_quarantine",
     "read_tap_log",
     "strict_decode",

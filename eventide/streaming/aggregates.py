@@ -23,8 +23,8 @@ from eventide.operators.activity import distinct_estimate
 from eventide.session import create_table, use_disk_state
 from eventide.functions.time import micros_to_timestamp_sql, utc_date_sql
 
-_BATCH = "batch_id"
-_WHOLE = "is_whole"  #: 1 for a batch that holds the whole table, 0 for one with its changes only
+BATCH = "batch_id"
+WHOLE = "is_whole"  #: 1 for a batch that holds the whole table, 0 for one with its changes only
 MERGE_EVERY = 50
 DRAIN = {"availableNow": True}
 
@@ -43,14 +43,14 @@ def write_updates(
     """
     use_disk_state(aggregated.sparkSession)
     schema = aggregated.schema
-    create_table(aggregated.sparkSession, _update_schema(schema), out_path, [_WHOLE, _BATCH])
+    create_table(aggregated.sparkSession, update_schema(schema), out_path, [WHOLE, BATCH])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         whole = int((batch_id + 1) % MERGE_EVERY == 0)
         if whole:
-            earlier = _updates(batch.sparkSession, out_path, schema, before=batch_id)
-            batch = _latest(earlier.unionByName(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))), keys)
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{_WHOLE}={whole}/{_BATCH}={batch_id}")
+            earlier = updates_since_whole(batch.sparkSession, out_path, schema, before=batch_id)
+            batch = _latest(earlier.unionByName(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))), keys)
+        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{WHOLE}={whole}/{BATCH}={batch_id}")
 
     return (
         aggregated.writeStream.outputMode("update")
@@ -61,31 +61,32 @@ def write_updates(
     )
 
 
-def _update_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema, T.StructField(_WHOLE, T.IntegerType()), T.StructField(_BATCH, T.LongType())])
+def update_schema(schema: T.StructType) -> T.StructType:
+    """The columns of a table of updates: those of the rows, and which batch wrote them."""
+    return T.StructType([*schema, T.StructField(WHOLE, T.IntegerType()), T.StructField(BATCH, T.LongType())])
 
 
-def _updates(spark: SparkSession, out_path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def updates_since_whole(spark: SparkSession, out_path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The last batch (of those ``before`` one) that holds the whole table, and all changes since."""
-    updates = spark.read.schema(_update_schema(schema)).parquet(out_path)
+    updates = spark.read.schema(update_schema(schema)).parquet(out_path)
     if before is not None:
-        updates = updates.where(F.col(_BATCH) < before)
-    start = updates.where(F.col(_WHOLE) == 1).agg(F.max(_BATCH)).first()[0]
+        updates = updates.where(F.col(BATCH) < before)
+    start = updates.where(F.col(WHOLE) == 1).agg(F.max(BATCH)).first()[0]
     if start is not None:
-        updates = updates.where(F.col(_BATCH) >= start)
-    return updates.drop(_WHOLE)
+        updates = updates.where(F.col(BATCH) >= start)
+    return updates.drop(WHOLE)
 
 
 def _latest(updates: DataFrame, keys: list[str]) -> DataFrame:
     """For each key, the values written by its latest batch."""
-    names = [c for c in updates.columns if c != _BATCH]
+    names = [c for c in updates.columns if c != BATCH]
     values = F.struct(*(c for c in names if c not in keys))
-    return updates.groupBy(*keys).agg(F.max_by(values, F.col(_BATCH)).alias("_v")).select(*keys, "_v.*").select(*names)
+    return updates.groupBy(*keys).agg(F.max_by(values, F.col(BATCH)).alias("_v")).select(*keys, "_v.*").select(*names)
 
 
 def read_final(spark: SparkSession, out_path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current aggregate: for each key, the values written by its latest batch."""
-    return _latest(_updates(spark, out_path, schema), keys)
+    return _latest(updates_since_whole(spark, out_path, schema), keys)
 
 
 def _hourly(events: DataFrame):

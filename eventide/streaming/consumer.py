@@ -61,6 +61,17 @@ def _overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
+def quarantine_schema() -> T.StructType:
+    """The columns of a quarantine table: the record, and the batch that set it aside."""
+    return _with_batch(TOPIC_RECORD[c] for c in _QUARANTINE_COLUMNS)
+
+
+def quarantine_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write a decoded micro-batch's corrupt records, replacing what an earlier try of the batch wrote."""
+    bad = batch.where(F.col("is_corrupt")).select(*_QUARANTINE_COLUMNS, F.lit(batch_id).alias(_BATCH))
+    _overwrite_batch(bad, path, [_BATCH])
+
+
 def land(
     records: DataFrame,
     landed_path: str,
@@ -85,7 +96,7 @@ def land(
 
     spark = records.sparkSession
     create_table(spark, _with_batch(LANDED_EVENT.fields), landed_path, ["event_date", _BATCH])
-    create_table(spark, _with_batch(TOPIC_RECORD[c] for c in _QUARANTINE_COLUMNS), quarantine_path, [_BATCH])
+    create_table(spark, quarantine_schema(), quarantine_path, [_BATCH])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -95,10 +106,7 @@ def land(
             )
             good = cluster_for_write(good, "event_date", ["partition", "offset"])
             _overwrite_batch(good, landed_path, ["event_date", _BATCH])
-            bad = batch.where(F.col("is_corrupt")).select(
-                *_QUARANTINE_COLUMNS, F.lit(batch_id).alias(_BATCH)
-            )
-            _overwrite_batch(bad, quarantine_path, [_BATCH])
+            quarantine_batch(batch, batch_id, quarantine_path)
         finally:
             batch.unpersist()
 
@@ -132,8 +140,7 @@ def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The quarantined records, columns as on the topic."""
-    schema = _with_batch(TOPIC_RECORD[c] for c in _QUARANTINE_COLUMNS)
-    return spark.read.schema(schema).parquet(quarantine_path).select(*_QUARANTINE_COLUMNS)
+    return spark.read.schema(quarantine_schema()).parquet(quarantine_path).select(*_QUARANTINE_COLUMNS)
 
 
 def decode_events(records: DataFrame, on_error: str = "fail") -> DataFrame:
