@@ -2,7 +2,7 @@
 
 The split pattern of these vocabularies starts a new match at every single space between two
 characters that aren't white space.  Texts are cut there, and of all equal pieces in a run of texts
-one is encoded.
+one is encoded.  Hashes find pieces that may be equal, and their bytes decide.
 """
 
 from __future__ import annotations
@@ -103,9 +103,12 @@ class ByteBpe:
         if not len(starts):
             return np.zeros(0, "<u4"), starts, starts
         coded = pa.array(span_hashes(body, starts, ends)).dictionary_encode()
-        which = coded.indices.to_numpy()
+        which = coded.indices.to_numpy().astype(np.int64)
         one = np.zeros(len(coded.dictionary), np.int64)
         one[which[::-1]] = np.arange(len(which))[::-1]
+        alone = np.flatnonzero(_unlike(body, starts, ends, one[which]))  # equal hashes of different pieces
+        which[alone] = len(one) + np.arange(len(alone))
+        one = np.concatenate([one, alone])
         begin, size = starts[one], ends[one] - starts[one]
         stops = np.cumsum(size)
         joined = body[np.repeat(begin - stops + size, size) + np.arange(stops[-1])]
@@ -125,6 +128,20 @@ class ByteBpe:
         return np.concatenate(ids), first[which], count[which]
 
 
+def _unlike(body: np.ndarray, starts: np.ndarray, ends: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether each piece's bytes differ from those of the piece that `other` names for it."""
+    size = ends - starts
+    unlike = size != size[other]
+    same = np.flatnonzero(~unlike & (other != np.arange(len(other))))
+    if len(same):
+        size = size[same]
+        before = np.cumsum(size) - size
+        place = np.arange(size.sum())
+        own, others = (body[np.repeat(first[same] - before, size) + place] for first in (starts, starts[other]))
+        unlike[same] = np.logical_or.reduceat(own != others, before)
+    return unlike
+
+
 def _cuts(body: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where a single space stands between two characters of a text that certainly aren't white space."""
     padded = np.concatenate([np.full(3, 0x20, np.uint8), body, np.full(1, 0x20, np.uint8)])

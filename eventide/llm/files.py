@@ -6,6 +6,15 @@ import re
 import uuid
 
 from pyarrow import NativeFile, fs
+from pyspark.sql import SparkSession
+
+from eventide.session import run_folder
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run, as a full URI: without a scheme, tasks would take a path for one on their own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(run_folder(spark, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:

@@ -16,7 +16,7 @@ from eventide.llm.stored import stored
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 SUSPECT_RATE = 0.25
-_POSITION = (1 << 24) - 1
+SHORT_TEXT = 1 << 16
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 #: Rule -> (measure, measure that it is a share of, borderline share, clear share)
@@ -31,23 +31,29 @@ LIMITS = {
 def repeated_words(words: str) -> str:
     """SQL: how many of the words in array `words` lie in a three-word window that occurs twice or more.
 
-    Windows are hashed and sorted with their position in the low bits, so equal ones are neighbours.
+    Windows are hashed and sorted together with their positions, so equal ones are neighbours.  In texts of up to
+    SHORT_TEXT words the position takes the low bits of the hash, which sorts faster than a pair of both.
     """
     hashes = f"transform({words}, w -> xxhash64(w))"
     windows = (
         f"transform(array({hashes}), h -> IF(size(h) < 3, array(), "
         "transform(sequence(0, size(h) - 3), i -> xxhash64(h[i], h[i + 1], h[i + 2]))))[0]"
     )
-    ordered = f"sort_array(transform(v, (x, i) -> (x & ~{_POSITION}L) | i))"
-    same = f"v[cast({{}} & {_POSITION}L AS int)] = v[cast({{}} & {_POSITION}L AS int)]"
-    repeats = (
-        "filter(o, (x, k) -> (k > 0 AND " + same.format("o[greatest(k - 1, 0)]", "x") + ") OR "
-        "(k < size(o) - 1 AND " + same.format("o[least(k + 1, size(o) - 1)]", "x") + "))"
-    )
-    covered = f"size(array_distinct(flatten(transform({repeats}, x -> array(x & {_POSITION}L, (x & {_POSITION}L) + 1, (x & {_POSITION}L) + 2)))))"
+
+    def covered(ordered: str, place: str) -> str:
+        """Words in windows that equal the one before or behind them in `ordered`; `place` is a window's position."""
+        window = "v[" + place + "]"
+        before, own, behind = (window.format(x=x) for x in ("o[greatest(k - 1, 0)]", "x", "o[least(k + 1, size(o) - 1)]"))
+        repeats = f"filter(o, (x, k) -> (k > 0 AND {before} = {own}) OR (k < size(o) - 1 AND {own} = {behind}))"
+        at = place.format(x="x")
+        places = f"flatten(transform({repeats}, x -> array({at}, {at} + 1, {at} + 2)))"
+        return f"transform(array({ordered}), o -> size(array_distinct({places})))[0]"
+
+    short = covered(f"sort_array(transform(v, (x, i) -> (x & ~{SHORT_TEXT - 1}L) | i))", f"cast({{x}} & {SHORT_TEXT - 1}L AS int)")
+    long = covered("array_sort(transform(v, (x, i) -> struct(x AS hash, i AS place)))", "{x}.place")
     return (
-        f"transform(array({windows}), v -> IF(size(array_distinct(v)) = size(v), 0, "
-        f"transform(array({ordered}), o -> {covered})[0]))[0]"
+        f"transform(array({windows}), v -> CASE WHEN size(array_distinct(v)) = size(v) THEN 0 "
+        f"WHEN size(v) <= {SHORT_TEXT} THEN {short} ELSE {long} END)[0]"
     )
 
 

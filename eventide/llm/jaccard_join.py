@@ -337,19 +337,15 @@ def _links(sets: DataFrame) -> DataFrame:
     return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """Find near-duplicates among `docs` (doc_id, text).
+def _digest() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
-    Returns for every row doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
-    Words are runs of characters other than space and the control characters 9 to 13, A-Z as a-z.  A
-    text of fewer than five words is one shingle.  Texts without words, and null ones, are linked with
-    nothing.  Null ids count as larger than all others.
-    """
-    texts = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
+
+def _grouped_texts(docs: DataFrame) -> DataFrame:
+    """For every different text of `docs`: key (its digest), first (its smallest doc_id), n (shingles) and root (its group)."""
+    texts = docs.select("doc_id", "text", _digest().alias("key"))
     copies = stored(
-        texts.groupBy("key")
-        .agg(F.min("doc_id").alias("first"), F.max(F.octet_length("text")).alias("bytes")),
-        "distinct-texts",
+        texts.groupBy("key").agg(F.min("doc_id").alias("first"), F.max(F.octet_length("text")).alias("bytes")), "distinct-texts"
     )
     ranges = max(256, int((copies.agg(F.sum("bytes")).first()[0] or 0) / RANGE_BYTES))
     indexed = texts.select("key", "text").mapInArrow(_index(ranges), "range int, chunk long, shingles binary, rows binary, documents boolean")
@@ -362,9 +358,42 @@ def link_documents(docs: DataFrame) -> DataFrame:
     sets = stored(sets, "shingle-sets")
     roots = _links(sets).withColumnRenamed("node", "key")
     known = copies.select("key", "first").join(sets.select("key", "n"), "key").join(roots, "key", "left")
-    known = stored(known.select("key", "first", "n", F.coalesce("root", "key").alias("root")), "linked-texts")
+    return stored(known.select("key", "first", "n", F.coalesce("root", "key").alias("root")), "linked-texts")
+
+
+def link_documents(docs: DataFrame) -> DataFrame:
+    """Find near-duplicates among `docs` (doc_id, text).
+
+    Returns for every row doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
+    Words are runs of characters other than space and the control characters 9 to 13, A-Z as a-z.  A
+    text of fewer than five words is one shingle.  Texts without words, and null ones, are linked with
+    nothing.  Null ids count as larger than all others.
+    """
+    known = _grouped_texts(docs)
     lowest = known.groupBy("root").agg(F.min("first").alias("component_id"))
     nodes = stored(known.join(lowest, "root").select("key", F.col("n").alias("n_shingles"), "component_id"), "components")
-    return texts.select("doc_id", "key").join(nodes, "key").select(
+    return docs.select("doc_id", _digest().alias("key")).join(nodes, "key").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """`docs` (doc_id, text, others) without near-duplicates: of each group the row with the smallest doc_id stays.
+
+    Rows that are equal in doc_id and text are one document, of which one row stays.  Texts without words,
+    and null ones, are no duplicates of anything and stay.
+    """
+    known = _grouped_texts(docs.select("doc_id", "text")).where("n > 0")
+    chosen = known.groupBy("root").agg(F.min(F.struct(F.col("first").isNull(), "first", "key")).alias("one"))
+    rows = docs.select(F.col("doc_id").alias("_id"), _digest().alias("_key"))
+    placed = rows.join(known.join(chosen, "root").select(F.col("key").alias("_key"), "one"), "_key")
+    stays = F.col("_id").eqNullSafe(F.col("one.first")) & (F.col("_key") == F.col("one.key"))
+    counted = placed.groupBy("_id", "_key").agg(F.max(stays).alias("stays"), F.count("*").alias("copies"))
+    changed = stored(counted.where("not stays or copies > 1"), "near-duplicates")
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == _digest())
+    kept = docs.join(changed.drop("stays", "copies"), same, "left_anti")
+    repeated = changed.where("stays").drop("stays", "copies")
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(repeated, same, "left_semi").withColumn("_key", _digest())
+    return kept.unionByName(once.dropDuplicates(["doc_id", "_key"]).drop("_key"))

@@ -34,11 +34,13 @@ from eventide.llm import (
 )
 from eventide.llm.byte_bpe import broadcast_model, encoder
 from eventide.llm.neighbours import in_order
+from eventide.llm.stored import stored
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 TRAINING_DOCUMENTS = 8000  #: confirmed examples, and unlabelled documents, that a classifier learns from
 TOXIC_SCORE = 0.5
+NEAR_BITS = 3
 GOOD_SCORE = 0.7
 TOKEN_LIMIT = 4096
 
@@ -141,7 +143,8 @@ def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
     The copy's second half is replaced by as much of the next document, by descending doc_id.
     near_edited and near_next are the shares of bits in which the document's fingerprint agrees with
-    the copy's and with the next document's.
+    the copy's and with the next document's.  nearest_fingerprint is the most similar other one in the
+    corpus within NEAR_BITS bits, if there is any, and nearest_bits how many bits it differs in.
     """
     docs = table(spark, folder, "documents").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
@@ -173,18 +176,32 @@ def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
     def likeness(other_high: Column, other_low: Column) -> Column:
         return 1 - simhash.distance(high, low, other_high, other_low) / simhash.BITS
 
-    return (
+    compared = stored(
         printed.withColumns({"next_high": F.lead(high).over(order), "next_low": F.lead(low).over(order)})
         .where(~F.col("guest"))
         .select(
             "doc_id",
             "n_chars",
             "edited_sha256",
-            simhash.as_text(high, low).alias("fingerprint"),
+            high.alias("high"),
+            low.alias("low"),
             simhash.as_text(F.col("edited_high_"), F.col("edited_low_")).alias("edited_fingerprint"),
             likeness(F.col("edited_high_"), F.col("edited_low_")).alias("near_edited"),
             likeness(F.col("next_high"), F.col("next_low")).alias("near_next"),
-        )
+        ),
+        "fingerprints",
+    )
+    nearest = stored(simhash.nearest_fingerprints(compared, NEAR_BITS), "nearest-fingerprints")
+    return compared.join(nearest, ["high", "low"], "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        simhash.as_text(F.col("high"), F.col("low")).alias("fingerprint"),
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+        F.when(F.col("distance").isNotNull(), simhash.as_text(F.col("near_high"), F.col("near_low"))).alias("nearest_fingerprint"),
+        F.col("distance").alias("nearest_bits"),
     )
 
 

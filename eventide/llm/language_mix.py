@@ -3,8 +3,8 @@
 For each language the model holds the frequencies of all runs of three bytes, hashed into NGRAMS
 buckets.  A word's likelihood in a language is the product over its runs.  Expectation-maximisation
 then estimates which share of a text's words each language explains, for the best one, two, three
-languages, and so on; a further language is accepted only if it raises the likelihood by more than a penalty that
-grows with the length of the text.
+languages, and so on; a further language is accepted only if it raises the likelihood by more than a
+penalty that grows with the length of the text.  No text has a part in the result of another.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from eventide.llm.words import utf8
 
 NGRAMS = 1 << 16
 SMOOTHING = 0.5
-MOST_LANGUAGES = 3  #: in one text
+WORD_BYTES = 8
 ROUNDS = 8
 _RUN_BYTES = 1 << 19
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -36,8 +36,13 @@ def _runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + _RUN_BYTES, "right")) - 1)
         span = bounds[row : stop + 1]
-        padded = np.concatenate([[0x20, 0x20], _FOLD[body[span[0] : span[-1]]]]).astype(np.uint32)
-        code = (padded[:-2] * np.uint32(0x9E3779B1)) ^ (padded[1:-1] * np.uint32(0x85EBCA6B)) ^ (padded[2:] * np.uint32(0xC2B2AE35))
+        last = _FOLD[body[span[0] : span[-1]]]
+        first = (span[:-1] - span[0])[np.diff(span) > 0]  # before a text's first byte stand two spaces
+        middle = np.concatenate([[0x20], last])[:-1].astype(np.uint32)
+        middle[first] = 0x20
+        front = np.concatenate([[0x20], middle])[:-1].astype(np.uint32)
+        front[first] = 0x20
+        code = (front * np.uint32(0x9E3779B1)) ^ (middle * np.uint32(0x85EBCA6B)) ^ (last * np.uint32(0xC2B2AE35))
         yield row, (code * np.uint32(0x27D4EB2F)) >> np.uint32(16), span - span[0]
         row = stop
 
@@ -56,19 +61,22 @@ class Model:
 
     def _mixtures(self, code: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[str | None, float]]:
         rows = len(bounds) - 1
-        starts = np.unique(np.concatenate([bounds[:-1], np.arange(0, len(code), 8)]))  # words of eight bytes
-        starts = starts[starts < len(code)]
+        n = -(-np.diff(bounds) // WORD_BYTES)
+        starts = np.repeat(bounds[:-1] - WORD_BYTES * (np.cumsum(n) - n), n) + WORD_BYTES * np.arange(n.sum())
         if not len(starts) or not self.languages:
             yield from ((None, 0.0) for _ in range(rows))
             return
-        row = np.searchsorted(bounds, starts, "right") - 1
+        row = np.repeat(np.arange(rows), n)
         word = np.stack([np.add.reduceat(of[code], starts) for of in self.likelihood])
         peak = word.max(axis=0)
         odds = np.exp(word - peak)
-        n = np.bincount(row, minlength=rows)
         share = np.full((len(self.languages), rows), 1 / len(self.languages))
         best, best_cost = share, np.full(rows, np.inf)
-        for size in range(0, min(MOST_LANGUAGES, len(self.languages)) + 1):
+        for size in range(0, len(self.languages) + 1):
+            if size:
+                open_ = size * np.log(n + 1) - most_fit < best_cost  # for the others the penalty alone is too high
+                if not open_.any():
+                    break
             if size:  # the languages that explain most of the text when all are allowed
                 weight = np.where(rank < size, full + 1e-9, 0)
                 share = weight / weight.sum(axis=0)
@@ -79,11 +87,12 @@ class Model:
                 share = np.stack([np.bincount(row, j, rows) for j in joint]) / np.maximum(n, 1)
             if not size:
                 full = share
+                most_fit = np.bincount(row, np.log(np.maximum(total, 1e-300)) + peak, rows)
                 rank = np.argsort(np.argsort(-full, axis=0, kind="stable"), axis=0)
                 continue
             fit = np.bincount(row, np.log(np.maximum(total, 1e-300)) + peak, rows)
             cost = size * np.log(n + 1) - fit
-            better = cost < best_cost
+            better = open_ & (cost < best_cost)
             best, best_cost = np.where(better, share, best), np.where(better, cost, best_cost)
         for k in range(rows):
             top = int(best[:, k].argmax())
@@ -91,7 +100,10 @@ class Model:
 
 
 def learn(docs: DataFrame) -> Model:
-    """Count the character sequences of every row of `docs` (text, lang) whose lang isn't null."""
+    """Count the character sequences of every row of `docs` (text, lang) whose text and lang aren't null.
+
+    Empty texts add nothing, and repeated rows count each time.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

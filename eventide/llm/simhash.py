@@ -72,12 +72,12 @@ def distance(high: Column, low: Column, other_high: Column, other_low: Column) -
     return F.bit_count(high.bitwiseXOR(other_high)) + F.bit_count(low.bitwiseXOR(other_low))
 
 
-def near_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int) -> DataFrame:
-    """All pairs of different fingerprints (high, low) of `queries` and `corpus` up to `radius` bits apart.
+def _meetings(queries: DataFrame, corpus: DataFrame, radius: int) -> DataFrame:
+    """Pairs of fingerprints up to `radius` bits apart, once for each table in which they meet.
 
     The digits are cut into radius + 2 blocks.  At most `radius` of them differ, so two agree: for every
     pair of blocks there is a table keyed by their digits, and only fingerprints that meet in one are
-    compared.  Returns high, low, near_high, near_low and distance, each pair once.
+    compared.
     """
     edges = [round(k * _DIGITS / (radius + 2)) for k in range(radius + 3)]
 
@@ -90,8 +90,23 @@ def near_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int) -> Dat
 
     met = keyed(queries, ("high", "low")).join(keyed(corpus, ("near_high", "near_low")), "key")
     apart = distance(F.col("high"), F.col("low"), F.col("near_high"), F.col("near_low"))
-    return (
-        met.select("high", "low", "near_high", "near_low", apart.alias("distance"))
-        .where((F.col("distance") > 0) & (F.col("distance") <= radius))
-        .distinct()
+    return met.select("high", "low", "near_high", "near_low", apart.alias("distance")).where(
+        (F.col("distance") > 0) & (F.col("distance") <= radius)
     )
+
+
+def near_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int) -> DataFrame:
+    """All pairs of different fingerprints (high, low) of `queries` and `corpus` up to `radius` bits apart.
+
+    Returns high, low, near_high, near_low and distance, each pair once.
+    """
+    return _meetings(queries, corpus, radius).distinct()
+
+
+def nearest_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
+    """For each fingerprint with another one up to `radius` bits apart, the nearest; ties go to the smallest.
+
+    Pairs are folded where they are found, so a group of many near fingerprints isn't listed.
+    """
+    best = F.min(F.struct("distance", "near_high", "near_low")).alias("best")
+    return _meetings(prints, prints, radius).groupBy("high", "low").agg(best).select("high", "low", "best.*")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.llm.byte_bpe import broadcast_model, encoder
-from eventide.llm.files import new_file, open_file
+from eventide.llm.files import new_file, open_file, shared_folder
 from eventide.llm.simple8b import pack, unpack
 from eventide.llm.stored import shuffle_width, stored
-from eventide.session import run_folder
 
 FRAME_IDS = 1 << 20
 FRAMES = "path string, file int, frame int, at long, bytes long, ids long"
@@ -66,7 +65,7 @@ def write_token_files(docs: DataFrame, model_path: str, end_id: int) -> DataFram
     Documents are ordered by doc_id, nulls first and ties by text.  A null text has only `end_id`.
     """
     spark = docs.sparkSession
-    folder, model = run_folder(spark, "token-files"), broadcast_model(spark, model_path)
+    folder, model = shared_folder(spark, "token-files"), broadcast_model(spark, model_path)
     end = np.array([end_id], np.uint32)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,8 @@
 The writer stores a payload once: pages with the same payload become revisits of the one with the
 smallest page_id.  The reader splits files into byte ranges.  A task looks for the magic bytes of a
 gzip member in its range, takes a place for a record only if the member decodes to a WARC header,
-and reads every record that starts inside its range, also if it ends beyond.
+and reads every record that starts inside its range, also if it ends beyond.  A record that can't be
+decoded to its end fails the read, or is reported as a row of its own.
 """
 
 from __future__ import annotations
@@ -18,15 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.files import new_file, open_file
+from eventide.llm.files import new_file, open_file, shared_folder
 from eventide.llm.stored import shuffle_width, stored
-from eventide.session import run_folder
 
 LEAST_REVISIT_BYTES = 100
 SPLIT_BYTES = 32 << 20
 OUTPUT_BYTES = 16 << 20
 _READ_BYTES = 1 << 20
 _MAGIC = b"\x1f\x8b\x08"
+_VERSION = b"WARC/"
 _DATE = "1970-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
@@ -106,48 +107,82 @@ class _Window:
         self.data, self.start = self.data[until - self.start :], until
 
 
-def _member(window: _Window, at: int) -> tuple[bytes, int] | None:
+class DamagedRecord(ValueError):
+    """A record that begins like one but is damaged or cut short; `decoded` is what could be read of it."""
+
+    def __init__(self, at: int, decoded: bytes):
+        super().__init__(f"the record at byte {at} is damaged or cut short")
+        self.at, self.decoded = at, decoded
+
+
+def _member(window: _Window, at: int, header_only: bool = False) -> tuple[bytes, int] | None:
     """The decoded record that starts at `at` and where its member ends; None if there is none."""
-    decoder, decoded, read = zlib.decompressobj(31), [], at - window.start
-    head = b""
+    decoder, decoded, read, head = zlib.decompressobj(31), [], at - window.start, b""
     while True:
         block = window.data[read:]
         read = len(window.data)
         try:
-            decoded.append(decoder.decompress(block))
+            if len(head) < len(_VERSION):  # so that damage further on doesn't hide what comes before it
+                head += decoder.decompress(block, len(_VERSION) - len(head))
+                block = decoder.unconsumed_tail
+                if not _VERSION.startswith(head):
+                    return None
+                decoded = [head]
+            if header_only and head == _VERSION:
+                return head, at
+            if len(head) == len(_VERSION):
+                decoded.append(decoder.decompress(block))
         except zlib.error:
-            return None
-        if len(head) < 5:
-            head += decoded[-1][:5]
-            if not b"WARC/".startswith(head[:5]):
+            if head != _VERSION:
                 return None
+            raise DamagedRecord(at, b"".join(decoded)) from None
         if decoder.eof:
             return b"".join(decoded), window.start + len(window.data) - len(decoder.unused_data)
         if not window.more():
-            return None
-
-
-def records_in(source: NativeFile, start: int, stop: int) -> Iterator[bytes]:
-    """Every decoded record that starts at a byte from `start` to before `stop`."""
-    window, at = _Window(source, start), start
-    while at < stop:
-        found = window.data.find(_MAGIC, at - window.start)
-        if found < 0:
-            at = max(at, window.start + len(window.data) - len(_MAGIC) + 1)
-            window.drop(min(at, window.start + len(window.data)))
-            if not window.more():
+            if head != _VERSION:
+                return None
+            raise DamagedRecord(at, b"".join(decoded))
+
+
+def records_in(source: NativeFile, start: int, stop: int, report: bool = False) -> Iterator[bytes | DamagedRecord]:
+    """Every decoded record that starts at a byte from `start` to before `stop`.
+
+    Records follow each other without gaps, so where one ends the next must begin.  One that is damaged is
+    raised, or with `report` returned; reading then goes on at the next that can be found.
+    """
+    window, at, due = _Window(source, start), start, start == 0
+    while at < stop or due:
+        if not due:
+            found = window.data.find(_MAGIC, at - window.start)
+            if found < 0:
+                at = max(at, window.start + len(window.data) - len(_MAGIC) + 1)
+                window.drop(min(at, window.start + len(window.data)))
+                if not window.more():
+                    return
+                continue
+            at = window.start + found
+            if at >= stop:
                 return
-            continue
-        at = window.start + found
+        elif at == window.start + len(window.data) and not window.more():
+            return
+        try:
+            member = _member(window, at, header_only=at >= stop)
+            if member is None and due:
+                raise DamagedRecord(at, b"")
+        except DamagedRecord as damaged:
+            if not report:
+                raise
+            yield damaged
+            member = None
         if at >= stop:
             return
-        member = _member(window, at)
-        if member is None:
-            at += 1
-        else:
+        due = member is not None
+        if due:
             yield member[0]
             at = member[1]
             window.drop(at)
+        else:
+            at += 1
 
 
 def first_pages(pages: DataFrame) -> DataFrame:
@@ -164,7 +199,7 @@ def write_warc(pages: DataFrame) -> DataFrame:
     A null html is an empty payload.  Payloads under LEAST_REVISIT_BYTES are always stored.  Of rows
     that share both payload and page_id, each is a response if that page_id is the smallest.
     """
-    folder = run_folder(pages.sparkSession, "warc")
+    folder = shared_folder(pages.sparkSession, "warc")
     body = F.coalesce("html", F.lit(""))
     digested = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("html")).withColumn(
         "digest", F.sha2("html", 256)
@@ -191,8 +226,18 @@ def write_warc(pages: DataFrame) -> DataFrame:
     return stored(joined.mapInArrow(write, "path string, bytes long"), "warc-files")
 
 
-def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The records of the archives in `files` (path, bytes), as RECORDS.  A revisit has no payload."""
+def _described(record: bytes | DamagedRecord) -> tuple:
+    if isinstance(record, bytes):
+        return parse(record)
+    fields = _fields(record.decoded.partition(b"\r\n\r\n")[0])
+    return _page(fields.get("warc-record-id")), fields.get("warc-target-uri"), "damaged", None, None, None, None
+
+
+def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES, report_damage: bool = False) -> DataFrame:
+    """The records of the archives in `files` (path, bytes), as RECORDS.  A revisit has no payload.
+
+    A damaged record fails the read.  With `report_damage` it is a row with record_type `damaged` instead.
+    """
     ranges = files.select("path", "bytes", F.explode(F.expr(f"sequence(0L, bytes, {split_bytes}L)")).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,9 +245,9 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
             for part in batch.to_pylist():
                 rows, size = [], 0
                 with open_file(part["path"]) as source:
-                    for data in records_in(source, part["start"], min(part["start"] + split_bytes, part["bytes"])):
-                        rows.append(parse(data))
-                        size += len(data)
+                    for data in records_in(source, part["start"], min(part["start"] + split_bytes, part["bytes"]), report_damage):
+                        rows.append(_described(data))
+                        size += len(data) if isinstance(data, bytes) else 0
                         if size >= SPLIT_BYTES // 4:
                             yield _batch(rows)
                             rows, size = [], 0

@@ -88,7 +88,7 @@ def test_fingerprints_of_equal_texts_are_equal_and_all_near_ones_are_found(spark
     assert rows[14]["edited_sha256"] == hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
     prints = spark.range(300).selectExpr("xxhash64(id % 90) ^ shiftleft(1L, cast(id % 64 as int)) high", "xxhash64(id % 90, 1) low")
     all_ = {(r["high"], r["low"]) for r in prints.collect()}
-    apart = lambda a, b: sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a, b))
+    apart = lambda a, b: sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a, b))
     near = {(r[0], r[1], r[2], r[3]) for r in simhash.near_fingerprints(prints, prints, 3).collect()}
     assert near == {(*a, *b) for a in all_ for b in all_ if a != b and apart(a, b) <= 3}
 
