@@ -19,21 +19,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier learned from the table `labels` doesn't find toxic."""
+    """Documents that a classifier learned from the table `labels` doesn't find toxic.
+
+    Null and empty texts are scored like others, and repeated rows stay or go together.
+    """
     labels = jobs.table(spark, sf_dir, "labels")
     model = positive_unlabelled.learn(docs, labels, "toxic", ~jobs.held_out(5, 0), jobs.TRAINING_DOCUMENTS)
     return positive_unlabelled.score(docs, model).where(F.col("score") < jobs.TOXIC_SCORE).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-duplicates the document with the smallest doc_id; rows without an id stay."""
-    linked = jaccard_join.link_documents(docs.select("doc_id", "text"))
-    dropped = linked.where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(dropped, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """Of every group of near-duplicates the document with the smallest doc_id."""
+    return jaccard_join.keep_one_of_each(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces, placed in sequences of equal length."""
+    """The documents' token pieces, placed in sequences of equal length; null and empty texts are an end token only."""
     return jobs.pack_documents(docs, jobs.vocabulary("byte_bpe_50k.json"))
 
 
