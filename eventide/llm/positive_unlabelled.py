@@ -31,7 +31,7 @@ RATE = 0.05
 DECAYS = (1e-4, 3e-4, 1e-3, 3e-3)  #: choices of how strongly weights are held back
 FOLDS = 3
 TRIAL_TEXTS = 1500  #: of either sample that cross-validation takes part with
-TRIAL_STEPS = 100
+TRIAL_STEPS = 200
 
 
 @dataclass(frozen=True)
