@@ -36,6 +36,7 @@ RANGE_BYTES = 8 << 20  #: of text for each range of shingles
 BLOCK_DOCUMENTS = 256  #: that are compared with each other, or with those of another block, in one task
 SCANNED_PER_ROW = 256  #: documents that a scan passes in the time that one row of a list takes
 OUTLINE_BITS = 1024
+BROADCAST_ROWS = 1 << 20  #: of a document's id and digest; more are joined by a shuffle
 _KEY = "S16"
 
 
@@ -385,11 +386,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     known = _grouped_texts(docs.select("doc_id", "text")).where("n > 0")
     chosen = known.groupBy("root").agg(F.min(F.struct(F.col("first").isNull(), "first", "key")).alias("one"))
-    rows = docs.select(F.col("doc_id").alias("_id"), _digest().alias("_key"))
+    rows = docs.select(F.col("doc_id").alias("_id"), _digest().alias("_key")).groupBy("_id", "_key").agg(F.count("*").alias("copies"))
     placed = rows.join(known.join(chosen, "root").select(F.col("key").alias("_key"), "one"), "_key")
     stays = F.col("_id").eqNullSafe(F.col("one.first")) & (F.col("_key") == F.col("one.key"))
-    counted = placed.groupBy("_id", "_key").agg(F.max(stays).alias("stays"), F.count("*").alias("copies"))
-    changed = stored(counted.where("not stays or copies > 1"), "near-duplicates")
+    changed = placed.select("_id", "_key", "copies", stays.alias("stays")).where("not stays or copies > 1")
+    changed = stored(changed, "near-duplicates")
+    if changed.count() <= BROADCAST_ROWS:  # texts then stay where they are
+        changed = F.broadcast(changed)
     same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == _digest())
     kept = docs.join(changed.drop("stays", "copies"), same, "left_anti")
     repeated = changed.where("stays").drop("stays", "copies")
