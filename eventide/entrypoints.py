@@ -430,12 +430,5 @@ def stream_user_day_counts(spark: SparkSession, tables: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """The stream without redeliveries: the first delivery of each payload and its copies."""
     agg = streaming.first_deliveries_stream(_valid_stream(spark, tables))
-    final = _run_updates(spark, "dedup", agg, agg.schema, ["topic", "value"])
-    return final.select(
-        "first.partition",
-        "first.offset",
-        "first.user_id",
-        "first.event_type",
-        "first.event_time",
-        "copies",
-    )
+    final = _run_updates(spark, "dedup", agg, agg.schema, streaming.dedup.KEYS)
+    return streaming.decoded_deliveries(final, read_topic(spark, topic_spec(tables)))

@@ -32,19 +32,6 @@ def valid_events(records: DataFrame) -> DataFrame:
     return decoded(records).where(~F.col("is_corrupt"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The frame is checkpointed first (written under ``spark.checkpoint.dir``), so
-    the count and the later join read the same materialised rows instead of
-    recomputing them.  Larger frames are returned unmarked and joined by shuffle.
-    """
-    materialised = df.checkpoint(eager=True)
-    if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
-
-
 def cluster_for_write(df: DataFrame, partition_col: str, order_cols: list[str]) -> DataFrame:
     """Range-partition rows on (``partition_col``, ``order_cols``) before a partitioned write.
 

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import micros_to_timestamp_sql, utc_hour
-from eventide.operators.common import bounded_broadcast
 from eventide.operators.sequence import with_previous
 
 _POSITION = ["group_id", "topic", "partition"]
-# Groups x topic partitions is a small dimension; beyond this it is shuffled, not broadcast.
-_MAX_BROADCAST_STARTS = 1_000_000
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -59,12 +56,11 @@ def restart_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
 def resume_backlog(commits: DataFrame, records: DataFrame) -> DataFrame:
     """The records each group would read on restart, payloads unchanged.
 
-    The start positions are materialised and broadcast after their size is
-    checked, so the records are filtered where they are read, without a shuffle.
+    The start positions are a small dimension.  Spark broadcasts them when it has
+    seen how small they are, and otherwise splits the partitions of a busy topic.
     """
-    starts = bounded_broadcast(restart_positions(commits, records), _MAX_BROADCAST_STARTS)
     return (
-        records.join(starts, ["topic", "partition"])
+        records.join(restart_positions(commits, records), ["topic", "partition"])
         .where(F.col("offset") >= F.col("start_offset"))
         .select(*_POSITION, "offset", "value")
     )

@@ -8,6 +8,8 @@ rerun never silently resumes from, or appends to, an earlier run's state.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -39,19 +41,31 @@ def create_table(spark: SparkSession, schema: T.StructType, path: str, partition
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming aggregation state in RocksDB on executor disk.
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB on executor disk.
 
     Spark's default store holds every state entry in executor memory, which a
     long-running aggregate or de-duplication outgrows.  RocksDB keeps entries on
     local disk and, with changelog checkpointing, uploads only each batch's
-    changes.  A session that has chosen another store keeps it, and a query
-    restarted from a checkpoint keeps the store it was started with.
+    changes.  A query takes over the settings that hold when it starts, so the
+    session gets its own back afterwards.  A session that has chosen another store
+    keeps it, and a query restarted from a checkpoint keeps the store it was started with.
     """
-    if spark.conf.get(_STATE_PROVIDER) == _IN_MEMORY_STATE:
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_STATE)
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    if spark.conf.get(_STATE_PROVIDER) != _IN_MEMORY_STATE:
+        yield
+        return
+    settings = {_STATE_PROVIDER: _ROCKSDB_STATE, _CHANGELOG: "true"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

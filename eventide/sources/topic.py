@@ -92,7 +92,9 @@ def subscribe(
 def _end_offsets(spark: SparkSession, spec: TopicSpec) -> DataFrame | None:
     try:
         existing = read_topic(spark, spec)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
 

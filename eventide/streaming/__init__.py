@@ -21,7 +21,7 @@ from eventide.streaming.consumer import (
     read_quarantine,
     strict_decode,
 )
-from eventide.streaming.dedup import first_deliveries_stream
+from eventide.streaming.dedup import decoded_deliveries, first_deliveries_stream
 from eventide.streaming.latest import keep_latest, read_latest
 
 __all__ = [
@@ -30,6 +30,7 @@ __all__ = [
     "decode_events",
     "decode_json",
     "decode_stream",
+    "decoded_deliveries",
     "drain",
     "first_deliveries_stream",
     "group_paths",

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.codec import DECODED_TOPIC_SQL
 from eventide.functions.time import utc_date
 from eventide.operators.activity import distinct_estimate
-from eventide.session import create_table, use_disk_state
+from eventide.session import create_table, disk_state
 from eventide.functions.time import micros_to_timestamp_sql, utc_date_sql
 
 BATCH = "batch_id"
@@ -39,9 +39,8 @@ def write_updates(
     """Run a streaming aggregate in update mode, writing the ``keys`` that each batch changed.
 
     The state is kept in RocksDB unless the session has chosen a state store
-    (see :func:`eventide.session.use_disk_state`).
+    (see :func:`eventide.session.disk_state`).
     """
-    use_disk_state(aggregated.sparkSession)
     schema = aggregated.schema
     create_table(aggregated.sparkSession, update_schema(schema), out_path, [WHOLE, BATCH])
 
@@ -52,13 +51,9 @@ def write_updates(
             batch = _latest(earlier.unionByName(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))), keys)
         batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{WHOLE}={whole}/{BATCH}={batch_id}")
 
-    return (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DRAIN))
-        .start()
-    )
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    with disk_state(aggregated.sparkSession):
+        return writer.trigger(**(trigger or DRAIN)).start()
 
 
 def update_schema(schema: T.StructType) -> T.StructType:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventide import entrypoints as ep
 from eventide import plans, streaming
 from eventide.operators import corrupt_records, decoded
-from eventide.session import use_disk_state
+from eventide.session import disk_state
 from eventide.sources import TopicSpec, read_topic, subscribe
 from tests.frames import bag
 
@@ -157,7 +157,7 @@ def test_readers_open_only_the_files_since_the_last_merge(spark, small_tables, s
     counts = streaming.user_day_counts_stream(streaming.decode_stream(records).where(~F.col("is_corrupt")))
     keys = ["event_date", "user_id"]
     streaming.drain(streaming.write_updates(counts, keys, f"{scratch}/updates", f"{scratch}/checkpoint"))
-    updates = streaming.aggregates._updates(spark, f"{scratch}/updates", counts.schema)
+    updates = streaming.aggregates.updates_since_whole(spark, f"{scratch}/updates", counts.schema)
     assert {r["batch_id"] for r in updates.select("batch_id").distinct().collect()} == {2, 3}
     final = streaming.read_final(spark, f"{scratch}/updates", counts.schema, keys)
     assert bag(final) == bag(ep.stream_user_day_counts(spark, small_tables))
@@ -229,16 +229,28 @@ def test_batch_replayed_after_a_crash_lands_once(spark, small_tables, scratch):
     assert streaming.read_quarantine(spark, f"{scratch}/g/quarantine").count() == corrupt_records(records).count()
 
 
+def test_a_query_keeps_its_state_in_rocksdb_and_the_session_its_own_store(spark, small_tables, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    counts = streaming.user_day_counts_stream(streaming.decode_stream(subscribe(spark, ep.topic_spec(small_tables))))
+    streaming.drain(streaming.write_updates(counts, ["event_date", "user_id"], f"{scratch}/updates", f"{scratch}/checkpoint"))
+    with open(f"{scratch}/checkpoint/offsets/0", encoding="utf-8") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
+    assert spark.conf.get(key) == before
+
+
 def test_state_store_is_rocksdb_unless_the_session_chose_one(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)
     try:
         spark.conf.unset(key)
-        use_disk_state(spark)
-        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+        default = spark.conf.get(key)
+        with disk_state(spark):
+            assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+        assert spark.conf.get(key) == default
         # A made-up provider name standing for a store the session chose itself.
         spark.conf.set(key, "example.ChosenStateStoreProvider")
-        use_disk_state(spark)
-        assert spark.conf.get(key) == "example.ChosenStateStoreProvider"
+        with disk_state(spark):
+            assert spark.conf.get(key) == "example.ChosenStateStoreProvider"
     finally:
         spark.conf.set(key, before)
