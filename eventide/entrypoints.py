@@ -152,6 +152,13 @@ def curate_events(spark: SparkSession, tables: str) -> DataFrame:
     return plans.read_curated(spark, f"{run}/events")
 
 
+def mask_events(spark: SparkSession, tables: str, secret: str = "example") -> DataFrame:
+    """Both flows copied without readable user ids, so that users can still be followed between them."""
+    path = f"{run_folder(spark, 'masked')}/events"
+    plans.mask_events(bronze(spark, tables), topic_records(spark, tables), path, secret)
+    return plans.read_masked(spark, path)
+
+
 # --- bronze folders -------------------------------------------------------
 
 

@@ -19,18 +19,21 @@ from eventide.plans.silver import (
 from eventide.plans.curation import curate_events, read_curated, read_refused
 from eventide.plans.erasure import erase_users, read_bronze_days, write_bronze_days
 from eventide.plans.folders import read_silver_folders, rollup_folders, write_day_folders
+from eventide.plans.masking import mask_events, read_masked
 
 __all__ = [
     "backfill_rollup",
     "curate_events",
     "daily_rollup",
     "erase_users",
+    "mask_events",
     "merge_into_silver",
     "merged_days",
     "publish_events",
     "quarantine_corrupt",
     "read_bronze_days",
     "read_curated",
+    "read_masked",
     "read_quarantined",
     "read_refused",
     "read_silver",
