@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from eventide.llm.words import span_hashes, utf8
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-TOGETHER_BYTES = 1 << 20
+TOGETHER_BYTES = 1 << 19
 
 #: Below this character both libraries agree on what a letter or a number is, whatever their Unicode version.
 _SETTLED = "\u0250"

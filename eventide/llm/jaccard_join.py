@@ -31,7 +31,7 @@ from eventide.llm.components import components
 from eventide.llm.stored import stored
 from eventide.llm.words import shingles, word_hashes
 
-CHUNK_SHINGLES = 1 << 20
+CHUNK_SHINGLES = 1 << 19
 RANGE_BYTES = 8 << 20  #: of text for each range of shingles
 BLOCK_DOCUMENTS = 256  #: that are compared with each other, or with those of another block, in one task
 SCANNED_PER_ROW = 256  #: documents that a scan passes in the time that one row of a list takes
@@ -129,9 +129,9 @@ def outlines(shared: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     as there are such shingles.
     """
     bits = np.zeros((rows, OUTLINE_BITS // 8), np.uint8)
-    for start in range(0, rows, 4096):
-        mine = slice(*np.searchsorted(row, [start, start + 4096]))
-        n = min(4096, rows - start)
+    for start in range(0, rows, 256):
+        mine = slice(*np.searchsorted(row, [start, start + 256]))
+        n = min(256, rows - start)
         place = (row[mine].astype(np.int64) - start) * OUTLINE_BITS + (shared[mine] % np.uint64(OUTLINE_BITS)).astype(np.int64)
         odd = np.bincount(place, minlength=n * OUTLINE_BITS).astype(np.uint8) & 1
         bits[start : start + n] = np.packbits(odd.reshape(n, OUTLINE_BITS), axis=1)
