@@ -133,6 +133,16 @@ def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return ops.cohort_retention(bronze(spark, tables))
 
 
+def churn_scores(spark: SparkSession, tables: str, as_of: str = DEFAULT_DAY) -> DataFrame:
+    """Each user's chance of coming back within two weeks, learned from what happened up to ``as_of``."""
+    return ops.churn_scores(bronze(spark, tables), as_of)
+
+
+def related_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """For every page, the ten pages most often opened by the same visitors on the same day."""
+    return ops.related_pages(bronze(spark, tables))
+
+
 def purchase_attribution(spark: SparkSession, tables: str) -> DataFrame:
     """Purchases per day and traffic source of the last click that the user made before them."""
     return ops.purchase_attribution(bronze(spark, tables))
@@ -374,6 +384,17 @@ def latest_user_event(spark: SparkSession, tables: str) -> DataFrame:
     return streaming.read_latest(spark, f"{run}/users")
 
 
+def enrich_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid event of the drained stream with its user's spending and last day in the lake before it."""
+    run = run_folder(spark, "enriched")
+    streaming.write_user_days(bronze(spark, tables), f"{run}/user-days")
+    query = streaming.enrich_events(
+        subscribe(spark, topic_spec(tables)), f"{run}/user-days", f"{run}/events", f"{run}/quarantine", f"{run}/checkpoint"
+    )
+    streaming.drain(query)
+    return streaming.read_enriched(spark, f"{run}/events")
+
+
 def replay_topic(spark: SparkSession, tables: str) -> DataFrame:
     """A second group, with its own new checkpoint, rereads the topic another group has consumed."""
     run = run_folder(spark, "consumer")

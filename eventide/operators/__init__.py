@@ -42,8 +42,10 @@ from eventide.operators.topic_stats import (
     topic_hourly_volume,
 )
 from eventide.operators.attribution import purchase_attribution
+from eventide.operators.churn import churn_scores
 from eventide.operators.delays import consume_delay
 from eventide.operators.drift import silver_drift
+from eventide.operators.related import related_pages
 from eventide.operators.retention import cohort_retention
 
 __all__ = [
@@ -51,6 +53,7 @@ __all__ = [
     "approx_daily_users",
     "bronze_duplicates",
     "bronze_quality_daily",
+    "churn_scores",
     "cohort_retention",
     "commit_rewinds",
     "consume_delay",
@@ -76,6 +79,7 @@ __all__ = [
     "purchase_attribution",
     "redelivered_payloads",
     "restart_positions",
+    "related_pages",
     "resume_backlog",
     "rollup_days",
     "run_history",

@@ -16,6 +16,7 @@ from eventide.plans.silver import (
     write_silver_day,
     write_silver_days,
 )
+from eventide.plans.compaction import compact_folders
 from eventide.plans.curation import curate_events, read_curated, read_refused
 from eventide.plans.erasure import erase_users, read_bronze_days, write_bronze_days
 from eventide.plans.folders import read_silver_folders, rollup_folders, write_day_folders
@@ -23,6 +24,7 @@ from eventide.plans.masking import mask_events, read_masked
 
 __all__ = [
     "backfill_rollup",
+    "compact_folders",
     "curate_events",
     "daily_rollup",
     "erase_users",

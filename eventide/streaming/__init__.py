@@ -22,6 +22,7 @@ from eventide.streaming.consumer import (
     strict_decode,
 )
 from eventide.streaming.dedup import decoded_deliveries, first_deliveries_stream
+from eventide.streaming.enrich import enrich_events, read_enriched, write_user_days
 from eventide.streaming.latest import keep_latest, read_latest
 
 __all__ = [
@@ -33,11 +34,13 @@ __all__ = [
     "decoded_deliveries",
     "drain",
     "first_deliveries_stream",
+    "enrich_events",
     "group_paths",
     "hourly_event_counts_stream",
     "keep_latest",
     "land",
     "publish_stream",
+    "read_enriched",
     "read_final",
     "read_landed",
     "read_latest",
@@ -47,4 +50,5 @@ __all__ = [
     "tap",
     "user_day_counts_stream",
     "write_updates",
+    "write_user_days",
 ]

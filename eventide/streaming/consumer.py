@@ -52,7 +52,8 @@ def _fail_on_corrupt(events: DataFrame) -> DataFrame:
     return events.where(F.when(F.col("is_corrupt"), F.raise_error(message)).isNull())
 
 
-def _overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+def overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write a micro-batch's rows to partitions of its own, replacing what an earlier try of the batch wrote."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -69,7 +70,7 @@ def quarantine_schema() -> T.StructType:
 def quarantine_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write a decoded micro-batch's corrupt records, replacing what an earlier try of the batch wrote."""
     bad = batch.where(F.col("is_corrupt")).select(*_QUARANTINE_COLUMNS, F.lit(batch_id).alias(_BATCH))
-    _overwrite_batch(bad, path, [_BATCH])
+    overwrite_batch(bad, path, [_BATCH])
 
 
 def land(
@@ -105,7 +106,7 @@ def land(
                 *LANDED_EVENT.fieldNames(), F.lit(batch_id).alias(_BATCH)
             )
             good = cluster_for_write(good, "event_date", ["partition", "offset"])
-            _overwrite_batch(good, landed_path, ["event_date", _BATCH])
+            overwrite_batch(good, landed_path, ["event_date", _BATCH])
             quarantine_batch(batch, batch_id, quarantine_path)
         finally:
             batch.unpersist()
