@@ -99,8 +99,10 @@ def sessionize(
     )
 
     start = F.coalesce(F.col("_inner_start"), F.col("_first_start"), F.col("_carry"))
+    # Both sides grow with the events, but Spark takes decoded payloads for far smaller than they are
+    # and would broadcast them.
     return (
-        segments.join(carried, ["_u", "_b"])
+        segments.join(carried.hint("merge"), ["_u", "_b"])
         .groupBy(F.col("_u").alias("user_id"), start.alias("_start"))
         .agg(F.max("_seg_last").alias("_end"), F.sum("_n").alias("events"))
         .select(

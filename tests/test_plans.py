@@ -56,6 +56,10 @@ def test_session_event_pass_is_partitioned_by_user_and_bucket(spark, tables):
     assert exchanges and all("_u#" in line and "_b#" in line for line in exchanges)
 
 
+def test_sessions_are_joined_without_a_broadcast(spark, tables):
+    assert "Broadcast" not in _plan(ep.user_sessions(spark, tables))
+
+
 def test_silver_merge_reads_only_the_days_it_touches(spark, tables, scratch):
     events = ep.bronze(spark, tables)
     plans.write_silver_days(ops.rollup_days(events, end="2024-03-15"), scratch)
