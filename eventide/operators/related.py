@@ -5,44 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.properties import text_property
+from eventide.functions.properties import parse_property, text_of
 
 VISIT = ["user_id", "day_folder"]
+FEW_PAGES = 64  # a visitor day with more is compared in blocks
+LEAST_BLOCKS = 16
 
 
 def page_visits(bronze: DataFrame) -> DataFrame:
     """Each page once for every user and folder day that opened it; rows without a user or a page are left out."""
-    pages = bronze.where(F.col("user_id").isNotNull()).select(*VISIT, text_property("props", "page").alias("page"))
+    # No filter is pushed below an explode, so each row is parsed once and not again for every use of its page.
+    parsed = F.explode(F.array(parse_property("props", "page"))).alias("parsed")
+    rows = bronze.where(F.col("user_id").isNotNull() & F.col("props").isNotNull()).select(*VISIT, parsed)
+    pages = rows.select(*VISIT, F.explode(F.array(text_of(F.col("parsed"), "page"))).alias("page"))
     return pages.where(F.col("page").isNotNull()).distinct()
 
 
 def shared_visits(visits: DataFrame, block: int) -> DataFrame:
     """For every two pages opened together, ``page`` < ``related_page``, on how many visitor days that was.
 
-    The pages of a visitor day with more than ``block`` of them are dealt into blocks, and every two blocks
-    are compared by themselves.  So a visitor who opens very many pages is spread over tasks, and no task
-    gathers more than about two blocks of one day.
+    Visitor days with few pages give their pairs directly.  Those with many would give most of all pairs, so
+    their pages are dealt into blocks, the same for all days, and each two blocks are compared in one place:
+    there the pairs of all those days are counted before anything is shuffled.  Blocks double in number as a
+    day outgrows them, so none holds much more than ``block`` pages of one day.
     """
-    blocks = F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks")
-    large = visits.groupBy(*VISIT).agg(blocks).where("blocks > 1")
+    blocks = F.greatest(F.lit(LEAST_BLOCKS), F.pow(F.lit(2), F.ceil(F.log2(F.col("pages") / F.lit(block))))).cast("int")
+    large = visits.groupBy(*VISIT).agg(F.count("*").alias("pages")).where(F.col("pages") > min(block, FEW_PAGES))
+    large = large.select(F.struct(*VISIT).alias("large_day"), blocks.alias("blocks"))
+    dealt = visits.join(large, F.struct(*VISIT).eqNullSafe(F.col("large_day")), "left").drop("large_day")
+    counted = _pairs_of_small_days(dealt.where("blocks IS NULL")).unionByName(
+        _pairs_of_large_days(dealt.where("blocks IS NOT NULL"))
+    )
+    return counted.groupBy("page", "related_page").agg(F.sum("shared").alias("shared"))
+
+
+def _pairs_of_small_days(visits: DataFrame) -> DataFrame:
+    days = visits.groupBy(*VISIT).agg(F.collect_list("page").alias("pages")).where(F.size("pages") > 1)
+    pairs = days.select(F.explode("pages").alias("page"), "pages").select("page", F.explode("pages").alias("related_page"))
+    return pairs.where("page < related_page").select("page", "related_page", F.lit(1).cast("long").alias("shared"))
+
+
+def _pairs_of_large_days(visits: DataFrame) -> DataFrame:
+    # A cell is two blocks of a division into so many; as these numbers are powers of two, no two cells share a number.
     placed = (
-        visits.join(large, VISIT, "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("own", F.pmod(F.xxhash64("page"), F.col("blocks")).cast("int"))
+        visits.withColumn("own", F.pmod(F.xxhash64("page"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("cell", F.expr("(blocks + least(own, other)) * CAST(blocks AS BIGINT) + greatest(own, other)"))
+        .repartition("cell")
     )
-    together = placed.groupBy(*VISIT, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")).agg(
+    together = placed.groupBy("cell", *VISIT).agg(
         F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("page"))).alias("first"),
         F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("page"))).alias("second"),
+        F.first(F.col("own") == F.col("other")).alias("same_block"),
     )
     pairs = (
-        together.select("a", "b", F.explode("first").alias("page"), "second")
-        .select("a", "b", "page", F.explode("second").alias("related_page"))
-        .where((F.col("a") < F.col("b")) | (F.col("page") < F.col("related_page")))
+        together.select("cell", "same_block", F.explode("first").alias("one"), "second")
+        .select("cell", "same_block", "one", F.explode("second").alias("two"))
+        .where("NOT same_block OR one < two")
+    )
+    return pairs.groupBy("cell", "one", "two").agg(F.count("*").alias("shared")).select(
+        F.least("one", "two").alias("page"), F.greatest("one", "two").alias("related_page"), "shared"
     )
-    return pairs.groupBy(
-        F.least("page", "related_page").alias("page"), F.greatest("page", "related_page").alias("related_page")
-    ).agg(F.count("*").alias("shared"))
 
 
 def related_pages(bronze: DataFrame, keep: int = 10, block: int = 1000) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def test_pages_of_busy_visitors_are_compared_in_blocks(spark, tables):
     assert_same_rows(ops.related_pages(bronze(spark, tables), block=3), RELATED_PAGES_SQL, tables)
 
 
+def test_pairs_of_busy_visitors_are_counted_before_they_are_shuffled(spark, tables):
+    plan = ops.related_pages(bronze(spark, tables), block=3)._jdf.queryExecution().executedPlan().toString()
+    # Dealt by blocks only, and so not again by the counted pair.
+    assert re.search(r"hashpartitioning\(cell#\d+L?, \d+\)", plan) and not re.search(r"hashpartitioning\([^)]*two#", plan)
+
+
 def test_churn_scores_are_calibrated_and_ignore_later_rows(spark, tables):
     events, as_of = bronze(spark, tables), "2024-03-15"
     scores = ops.churn_scores(events, as_of)
