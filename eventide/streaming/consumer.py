@@ -73,6 +73,13 @@ def quarantine_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     overwrite_batch(bad, path, [_BATCH])
 
 
+def without_landed_payloads(events: DataFrame) -> DataFrame:
+    """What landing needs of decoded records: only corrupt ones keep their key and payload, for the quarantine."""
+    columns = dict.fromkeys([*LANDED_EVENT.fieldNames(), *_QUARANTINE_COLUMNS, "is_corrupt"])
+    raw = {c: F.when(F.col("is_corrupt"), F.col(c)) for c in ("key", "value", "timestamp")}
+    return events.select(*columns).withColumns(raw)
+
+
 def land(
     records: DataFrame,
     landed_path: str,
@@ -100,7 +107,7 @@ def land(
     create_table(spark, quarantine_schema(), quarantine_path, [_BATCH])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = without_landed_payloads(batch).persist()
         try:
             good = batch.where(~F.col("is_corrupt")).select(
                 *LANDED_EVENT.fieldNames(), F.lit(batch_id).alias(_BATCH)

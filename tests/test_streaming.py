@@ -79,6 +79,14 @@ def test_landed_table_is_partitioned_by_event_date(spark, tables, scratch):
     assert any(f.startswith("event_date=2024-") for f in folders)
 
 
+def test_a_batch_is_kept_without_the_payloads_of_valid_events(spark, tables):
+    events = streaming.decode_stream(ep.topic_records(spark, tables))
+    kept = streaming.consumer.without_landed_payloads(events)
+    valid, corrupt = kept.where("NOT is_corrupt"), kept.where("is_corrupt")
+    assert valid.count() > 0 and valid.where("key IS NOT NULL OR value IS NOT NULL").count() == 0
+    assert bag(corrupt.select("offset", "value")) == bag(events.where("is_corrupt").select("offset", "value"))
+
+
 def test_strict_consumer_stops_at_first_corrupt_payload(spark, tables, scratch):
     records = ep.topic_records(spark, tables)
     topic = f"{scratch}/topic"
